@@ -114,3 +114,75 @@ def lag_by_position(df: DataFrame, keys: Sequence[str], pos: str, k: int,
     prior = df.select(*keys, (F.col(pos) + F.lit(k)).alias(pos),
                       *[F.col(src).alias(dst) for src, dst in cols.items()])
     return df.join(prior, on=[*keys, pos], how="left")
+
+
+def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                 block: Column, k: int, cols: dict[str, str],
+                 rn: str = "rn") -> DataFrame:
+    """Attach the values of the row k places earlier in the same key (null if none).
+
+    Also adds `rn`, the 1-based position within the key. Rows take the lag
+    from a window inside their block; only the first k rows of each block
+    look further back, through a join against the last k rows of every
+    block. Both sides of that join hold at most k rows per (key, block), so
+    the big table is never shuffled by position.
+    """
+    keys = list(keys)
+    part = [*keys, BLK]
+    d = row_numbers(df, keys, order, block, name=rn, keep_block=True)
+    w = Window.partitionBy(*part).orderBy(*_order_cols(order))
+    d = d.withColumn("_lp", F.row_number().over(w))
+    d = d.withColumn("_bn", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+    d = d.withColumns({dst: F.lag(F.col(src), k).over(w) for src, dst in cols.items()})
+    body = d.where(F.col("_lp") > k)
+    heads = d.where(F.col("_lp") <= k).drop(*cols.values())
+    tails = d.where(F.col("_lp") > F.col("_bn") - k).select(
+        *keys, (F.col(rn) + F.lit(k)).alias(rn),
+        *[F.col(src).alias(dst) for src, dst in cols.items()])
+    fixed = heads.join(tails, on=[*keys, rn], how="left")
+    return body.unionByName(fixed).drop("_lp", "_bn", BLK)
+
+
+def trailing_range_sums(df: DataFrame, keys: Sequence[str], ts: str, width: int,
+                        aggs: dict[str, tuple[str, Column]], grain: int = 10) -> DataFrame:
+    """Per row with time t, sums or counts over the key's rows with t - width <= time <= t.
+
+    Each row enters at its time with +v and leaves at time + width + 1 with -v;
+    a running sum over these events (peers share) is the frame's total. This
+    is one two-level scan, so the cost stays linear however dense a key is.
+    aggs maps an output name to ('sum' | 'count', column).
+    """
+    keys = list(keys)
+    vals = {n: (F.when(c.isNotNull(), F.lit(1)) if op == "count" else c)
+            for n, (op, c) in aggs.items()}
+    enter = df.select("*", F.col(ts).alias("_et"), F.lit(True).alias("_row"),
+                      *[v.cast("bigint").alias(f"_v_{n}") for n, v in vals.items()])
+    leave = df.select(*keys, (F.col(ts) + F.lit(width + 1)).alias("_et"),
+                      F.lit(False).alias("_row"),
+                      *[(-v.cast("bigint")).alias(f"_v_{n}") for n, v in vals.items()])
+    ev = enter.unionByName(leave, allowMissingColumns=True)
+    out = running(ev, keys, ["_et"], int_block("_et", grain),
+                  {n: ("sum", F.col(f"_v_{n}")) for n in aggs}, peers=True)
+    out = out.where(F.col("_row"))
+    return out.withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in aggs}).drop(
+        "_et", "_row", *[f"_v_{n}" for n in aggs])
+
+
+def trailing_range_window(df: DataFrame, keys: Sequence[str], ts: str, width: int,
+                          exprs: dict[str, Column]) -> DataFrame:
+    """Window aggregates over the key's rows with t - width <= time <= t.
+
+    Rows are grouped in panes of `width` time units; each pane also sees a
+    copy of the previous pane (the only rows its frames can reach), so the
+    window is partitioned by (key, pane) rather than by key alone.
+    exprs maps an output name to an aggregate expression such as F.max("vc").
+    """
+    keys = list(keys)
+    pane = F.floor(F.col(ts) / F.lit(width)).cast("bigint")
+    own = df.withColumn("_pane", pane).withColumn("_own", F.lit(True))
+    halo = own.withColumn("_pane", F.col("_pane") + F.lit(1)).withColumn("_own", F.lit(False))
+    w = (Window.partitionBy(*keys, "_pane").orderBy(F.col(ts))
+         .rangeBetween(-width, Window.currentRow))
+    u = own.unionByName(halo)
+    out = u.select("*", *[e.over(w).alias(n) for n, e in exprs.items()])
+    return out.where(F.col("_own")).drop("_pane", "_own")
