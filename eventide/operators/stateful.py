@@ -51,16 +51,17 @@ def running_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return j.withColumn(out, merged).drop("_local", "_prior", BLK)
 
 
-def _topk_trace(values, k: int) -> list[list]:
-    top: list = []
-    trace = []
-    for v in values:
-        if len(top) < k or v > top[-1]:
-            top.append(v)
-            top.sort(reverse=True)
-            del top[k:]
-        trace.append(list(top))
-    return trace
+def _sorted_groups(d: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Hash-partition by `group` and sort each partition by (group, order).
+
+    A partition then holds whole groups, each as one contiguous sorted run,
+    which a mapInPandas fold can walk with a small carried state.
+    """
+    return d.repartition(*group).sortWithinPartitions(*group, *order)
+
+
+def _group_ids(pdf: pd.DataFrame, group: list[str]) -> list:
+    return list(zip(*[pdf[g].tolist() for g in group]))
 
 
 def running_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -69,42 +70,52 @@ def running_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Returns the key, order and value columns with the array in `out`.
 
-    The fold is linear per row with O(k) state. It runs in pandas per
-    (key, block) for the rows, and per key over the much smaller table of
-    block summaries for the state carried in from earlier blocks; the two
-    are merged with array functions.
+    The fold is linear in rows with O(k) state. Rows are folded per
+    (key, block) in sorted partitions; the state carried in from earlier
+    blocks is folded per key over the far smaller table of block summaries;
+    the two are merged with array functions.
     """
     keys = list(keys)
     order = list(order)
     part = [*keys, BLK]
     d = df.withColumn(BLK, block)
-    vtype = d.schema[value].dataType
-    arr = T.ArrayType(vtype)
+    arr = T.ArrayType(d.schema[value].dataType)
     in_cols = list(dict.fromkeys([*part, *order, value]))
 
-    def local_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        pdf["_local"] = _topk_trace(pdf[value].tolist(), k)
-        return pdf
+    def local_fold(batches):
+        last, top = None, []
+        for pdf in batches:
+            trace = []
+            for gid, v in zip(_group_ids(pdf, part), pdf[value].tolist()):
+                if gid != last:
+                    last, top = gid, []
+                if len(top) < k or v > top[-1]:
+                    top = sorted([*top, v], reverse=True)[:k]
+                trace.append(top)
+            yield pdf.assign(_local=trace)
 
     local_schema = T.StructType([d.schema[c] for c in in_cols] + [T.StructField("_local", arr)])
-    local = d.select(*in_cols).groupBy(*part).applyInPandas(local_fold, local_schema)
+    local = _sorted_groups(d.select(*in_cols), part, order).mapInPandas(local_fold, local_schema)
 
     summary = local.groupBy(*part).agg(
         F.max_by(F.col("_local"), F.struct(*[F.col(o) for o in order])).alias("_bt"))
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLK, kind="stable")
-        prior, top = [], []
-        for bt in pdf["_bt"]:
-            prior.append(list(top))
-            top = sorted(list(top) + list(bt), reverse=True)[:k]
-        pdf["_prior"] = prior
-        return pdf[[*part, "_prior"]]
+    def carry(batches):
+        last, top = None, []
+        for pdf in batches:
+            prior = []
+            for gid, bt in zip(_group_ids(pdf, keys), pdf["_bt"].tolist()):
+                if gid != last:
+                    last, top = gid, []
+                prior.append(top)
+                top = sorted([*top, *bt], reverse=True)[:k]
+            yield pdf[part].assign(_prior=prior)
 
     carry_schema = T.StructType([d.schema[c] for c in part] + [T.StructField("_prior", arr)])
-    prior = summary.groupBy(*keys).applyInPandas(carry, carry_schema) if keys else \
-        summary.groupBy(F.lit(0).alias("_all")).applyInPandas(carry, carry_schema)
+    if keys:
+        prior = _sorted_groups(summary, keys, [BLK]).mapInPandas(carry, carry_schema)
+    else:
+        prior = summary.repartition(1).sortWithinPartitions(BLK).mapInPandas(carry, carry_schema)
     j = local.join(prior, on=part, how="left")
     merged = F.slice(F.sort_array(F.concat(F.col("_local"), F.coalesce(F.col("_prior"), F.array().cast(arr))),
                                   asc=False), 1, k)
