@@ -32,14 +32,18 @@ def arrival_block():
     return scan.time_block("recv_ts", BLOCK_MS)
 
 
-SUM_COUNT = {"vc_sum": ("sum", F.col("vc").cast("bigint")), "readings": ("count", F.lit(1))}
+def sum_count() -> dict:
+    """Level sum (bigint) and reading count."""
+    return {"vc_sum": ("sum", F.col("vc").cast("bigint")), "readings": ("count", F.lit(1))}
+
+
 OUT = ["sensor_id", "window_start", "window_end", "vc_sum", "readings"]
 
 
 # --- time windows ----------------------------------------------------------------
 
 def sensor_tumble_sum(spark: SparkSession, data_dir: str, size="5 seconds") -> DataFrame:
-    return windows.tumble(levels(spark, data_dir), "ts", size, KEY, SUM_COUNT).select(*OUT)
+    return windows.tumble(levels(spark, data_dir), "ts", size, KEY, sum_count()).select(*OUT)
 
 
 def _win_sql(size_ms: int, t: str = "ts", unit_us: int = 1000) -> str:
@@ -57,7 +61,7 @@ GROUP BY sensor_id, ws
 
 def sensor_hop_sum(spark: SparkSession, data_dir: str, size="10 seconds",
                    slide="5 seconds") -> DataFrame:
-    return windows.hop(levels(spark, data_dir), "ts", size, slide, KEY, SUM_COUNT).select(*OUT)
+    return windows.hop(levels(spark, data_dir), "ts", size, slide, KEY, sum_count()).select(*OUT)
 
 
 SENSOR_HOP_SUM_SQL = f"""
@@ -71,7 +75,7 @@ GROUP BY sensor_id, s
 
 
 def sensor_session_sum(spark: SparkSession, data_dir: str, gap="5 seconds") -> DataFrame:
-    return windows.session(levels(spark, data_dir), "ts", gap, KEY, SUM_COUNT).select(*OUT)
+    return windows.session(levels(spark, data_dir), "ts", gap, KEY, sum_count()).select(*OUT)
 
 
 _SESSION_SQL = """
@@ -92,7 +96,7 @@ SENSOR_SESSION_SUM_SQL = _SESSION_SQL.format(t="ts", gap=5000, mul=1000)
 
 def sensor_cumulate_sum(spark: SparkSession, data_dir: str, step="2 seconds",
                         size="10 seconds") -> DataFrame:
-    return windows.cumulate(levels(spark, data_dir), "ts", step, size, KEY, SUM_COUNT).select(*OUT)
+    return windows.cumulate(levels(spark, data_dir), "ts", step, size, KEY, sum_count()).select(*OUT)
 
 
 _CUMULATE_SQL = """
@@ -112,7 +116,7 @@ SENSOR_CUMULATE_SUM_SQL = _CUMULATE_SQL.format(
 # --- arrival (processing) time windows ---------------------------------------------
 
 def sensor_arrival_tumble(spark: SparkSession, data_dir: str, size="5 seconds") -> DataFrame:
-    return windows.tumble(levels(spark, data_dir), "recv_ts", size, KEY, SUM_COUNT,
+    return windows.tumble(levels(spark, data_dir), "recv_ts", size, KEY, sum_count(),
                           kind="timestamp").select(*OUT)
 
 
@@ -129,7 +133,7 @@ GROUP BY sensor_id, ws
 
 def sensor_arrival_hop(spark: SparkSession, data_dir: str, size="10 seconds",
                        slide="5 seconds") -> DataFrame:
-    return windows.hop(levels(spark, data_dir), "recv_ts", size, slide, KEY, SUM_COUNT,
+    return windows.hop(levels(spark, data_dir), "recv_ts", size, slide, KEY, sum_count(),
                        kind="timestamp").select(*OUT)
 
 
@@ -146,7 +150,7 @@ GROUP BY sensor_id, s
 
 
 def sensor_arrival_session(spark: SparkSession, data_dir: str, gap="5 seconds") -> DataFrame:
-    return windows.session(levels(spark, data_dir), "recv_ts", gap, KEY, SUM_COUNT,
+    return windows.session(levels(spark, data_dir), "recv_ts", gap, KEY, sum_count(),
                            kind="timestamp").select(*OUT)
 
 
@@ -155,7 +159,7 @@ SENSOR_ARRIVAL_SESSION_SQL = _SESSION_SQL.format(t=_US, gap=5000000, mul=1)
 
 def sensor_arrival_cumulate(spark: SparkSession, data_dir: str, step="2 seconds",
                             size="10 seconds") -> DataFrame:
-    return windows.cumulate(levels(spark, data_dir), "recv_ts", step, size, KEY, SUM_COUNT,
+    return windows.cumulate(levels(spark, data_dir), "recv_ts", step, size, KEY, sum_count(),
                             kind="timestamp").select(*OUT)
 
 
