@@ -30,13 +30,19 @@ def label_lateness(df: DataFrame, order: Sequence[str], ts_ms: str = "ts",
                    arrival: str = "recv_ts", size_ms: int = 10_000,
                    delay_ms: int = 2_000, lateness_ms: int = 60_000,
                    invalid_ahead_ms: int = 3_600_000, block_ms: int = 10,
-                   label: str = "label") -> DataFrame:
-    """Add `window_end` (timestamp of the row's tumbling window end) and `label`."""
+                   label: str = "label", initial_max: int | None = None) -> DataFrame:
+    """Add `window_end` (timestamp of the row's tumbling window end) and `label`.
+
+    `initial_max` is the greatest valid event time of rows that arrived
+    before `df` (e.g. earlier micro-batches), or None.
+    """
     ts = F.col(ts_ms)
     valid = ts * F.lit(1000) <= F.unix_micros(F.col(arrival)) + F.lit(invalid_ahead_ms * 1000)
     d = df.withColumn("_valid", valid)
     d = running(d, [], list(order), time_block(arrival, block_ms),
                 {"_m": ("max", F.when(F.col("_valid"), ts))}, peers=True)
+    if initial_max is not None:
+        d = d.withColumn("_m", F.greatest(F.col("_m"), F.lit(initial_max).cast("bigint")))
     end_ms = ts - F.pmod(ts, F.lit(size_ms)) + F.lit(size_ms)
     wm = F.col("_m") - F.lit(delay_ms)
     lab = (F.when(~F.col("_valid"), F.lit(INVALID))

@@ -103,6 +103,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A file source watches a folder; a table stored as one file is picked
-    # out of its folder by name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    # A file source watches a folder; the table's files are picked out of it
+    # by name ("<table>.parquet", "<table>-0001.parquet", ...).
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
