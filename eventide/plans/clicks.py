@@ -374,13 +374,13 @@ def click_line(sep: str = ",") -> F.Column:
                        F.coalesce(F.col("ts").cast("string"), F.lit("")))
 
 
-def click_minute_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(bucket, line): the arrival minute folder and the text line of each click."""
-    return clicks(spark, data_dir).select(
-        F.date_format("recv_ts", "yyyy-MM-dd HH-mm").alias("bucket"), click_line().alias("line"))
+def minute_lines(df: DataFrame) -> DataFrame:
+    """(bucket, line): the arrival-minute folder name and the text line of each click."""
+    return df.select(F.date_format("recv_ts", "yyyy-MM-dd HH-mm").alias("bucket"),
+                     click_line().alias("line"))
 
 
-CLICK_MINUTE_FILES_SQL = """
+MINUTE_LINES_SQL = """
 SELECT strftime(recv_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H-%M') AS bucket,
        concat_ws(',', coalesce(user_name, ''), coalesce(url, ''), coalesce(CAST(ts AS VARCHAR), '')) AS line
 FROM click_log
