@@ -118,10 +118,12 @@ def lag_by_position(df: DataFrame, keys: Sequence[str], pos: str, k: int,
 
 def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  block: Column, k: int, cols: dict[str, str],
-                 rn: str = "rn") -> DataFrame:
+                 rn: str = "rn", aggs: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
     """Attach the values of the row k places earlier in the same key (null if none).
 
-    Also adds `rn`, the 1-based position within the key. Rows take the lag
+    Also adds `rn`, the 1-based position within the key, and any running
+    `aggs` (as in `running`), computed in the same scan; `cols` may name
+    those running columns, e.g. to lag a running sum. Rows take the lag
     from a window inside their block; only the first k rows of each block
     look further back, through a join against the last k rows of every
     block. Both sides of that join hold at most k rows per (key, block), so
@@ -129,7 +131,7 @@ def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     """
     keys = list(keys)
     part = [*keys, BLK]
-    d = row_numbers(df, keys, order, block, name=rn, keep_block=True)
+    d = running(df, keys, order, block, {rn: ("count", F.lit(1)), **(aggs or {})}, keep_block=True)
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     d = d.withColumn("_lp", F.row_number().over(w))
     d = d.withColumn("_bn", F.count(F.lit(1)).over(Window.partitionBy(*part)))

@@ -171,10 +171,11 @@ SENSOR_ARRIVAL_CUMULATE_SQL = _CUMULATE_SQL.format(
 
 # --- count windows ------------------------------------------------------------------
 
-def _numbered(spark, data_dir):
+def _lagged_sum(spark, data_dir, k: int, extra: dict[str, str] | None = None):
+    """Readings with position rn, running level sum _s, and _s (plus `extra`) k rows back."""
     d = levels(spark, data_dir).withColumn("vc_l", F.col("vc").cast("bigint"))
-    return scan.running(d, KEY, ARRIVAL, arrival_block(),
-                        {"rn": ("count", F.lit(1)), "_s": ("sum", F.col("vc_l"))})
+    return scan.lag_in_order(d, KEY, ARRIVAL, arrival_block(), k, {"_s": "_s_prev", **(extra or {})},
+                             aggs={"_s": ("sum", F.col("vc_l"))})
 
 
 def sensor_count_tumble(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -201,9 +202,7 @@ FROM r GROUP BY sensor_id, (rn - 1) // 5 HAVING count(*) = 5
 
 
 def _count_slide(spark, data_dir, n, fires) -> DataFrame:
-    d = _numbered(spark, data_dir)
-    d = scan.lag_in_order(d.drop("rn"), KEY, ARRIVAL, arrival_block(), n, {"_s": "_s_prev"})
-    d = d.where(fires(F.col("rn")))
+    d = _lagged_sum(spark, data_dir, n).where(fires(F.col("rn")))
     return d.select("sensor_id", F.col("rn").alias("row_no"), "reading_id",
                     (F.col("_s") - F.coalesce(F.col("_s_prev"), F.lit(0))).alias("vc_sum"))
 
@@ -255,9 +254,7 @@ FROM sensor_readings WHERE vc IS NOT NULL
 
 def sensor_rows_bounded_sum(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
     """Sum of each reading and up to `preceding` readings before it, in arrival order."""
-    d = _numbered(spark, data_dir)
-    d = scan.lag_in_order(d.drop("rn"), KEY, ARRIVAL, arrival_block(), preceding + 1,
-                          {"_s": "_s_prev"})
+    d = _lagged_sum(spark, data_dir, preceding + 1)
     return d.select("reading_id", "sensor_id", "vc",
                     (F.col("_s") - F.coalesce(F.col("_s_prev"), F.lit(0))).alias("window_sum"))
 
@@ -400,8 +397,7 @@ FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id
 
 def sensor_sum_with_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 5000) -> DataFrame:
     """Running sum per sensor that restarts after `ttl_ms` of event time without readings."""
-    d = _numbered(spark, data_dir)
-    d = scan.lag_in_order(d.drop("rn"), KEY, ARRIVAL, arrival_block(), 1, {"ts": "_prev_ts"})
+    d = _lagged_sum(spark, data_dir, 1, {"ts": "_prev_ts"})
     new = F.col("_prev_ts").isNull() | (F.col("ts") >= F.col("_prev_ts") + F.lit(ttl_ms))
     # The latest segment start so far carries the running sum just before it.
     d = d.withColumn("_start", F.when(new, F.struct(F.col("rn"), (F.col("_s") - F.col("vc_l")).alias("b"))))
