@@ -84,3 +84,14 @@ def test_sum_upsert_log_resumes_from_checkpoint(spark, scratch_dir, odd):
     os.rename(f"{late}/sensor_readings-0001.parquet", f"{data}/sensor_readings-0001.parquet")
     df = jobs.run_sensor_sum_upsert(spark, data, workdir=workdir)
     assert_same(df, streams.SENSOR_SUM_UPSERT_LOG_SQL, odd)
+
+
+def test_stream_interval_join_equals_table_join(spark, scratch_dir, odd):
+    from eventide.plans import orders
+    from eventide.streaming.joins import order_detail_interval_join_stream
+    data = os.path.join(scratch_dir, "orders")
+    os.makedirs(data)
+    split_table(odd, data, "shop_orders", ["ts"], 3)
+    split_table(odd, data, "order_details", ["ts"], 3)
+    df = order_detail_interval_join_stream(spark, data, max_files=1)
+    assert_same(df, orders.ORDER_DETAIL_INTERVAL_JOIN_SQL, odd)
