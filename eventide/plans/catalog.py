@@ -34,3 +34,28 @@ def catalog_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def catalog_default(spark: SparkSession) -> DataFrame:
+    """The current catalog and database, from a query without FROM."""
+    return spark.sql("SELECT current_catalog() AS current_catalog, current_database() AS current_database")
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Expose a DataFrame (batch or stream) as a view and run SQL over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
+JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
+
+def jdbc_catalog_tables(spark: SparkSession, name: str, url: str, namespace: str | None = None,
+                        driver: str | None = None) -> DataFrame:
+    """Register a relational database as catalog `name` and list its tables by name."""
+    spark.conf.set(f"spark.sql.catalog.{name}", JDBC_CATALOG)
+    spark.conf.set(f"spark.sql.catalog.{name}.url", url)
+    if driver:
+        spark.conf.set(f"spark.sql.catalog.{name}.driver", driver)
+    where = f"{name}.{namespace}" if namespace else name
+    return spark.sql(f"SHOW TABLES IN {where}")

@@ -185,3 +185,30 @@ def test_catalog_listing(spark, tiny):
     rows = catalog.catalog_table_listing(spark, tiny).collect()
     assert {r.table_name for r in rows} >= {"click_log", "kv_commands"}
     assert all(r.row_count > 0 for r in rows)
+
+
+def test_text_files_give_the_same_word_counts(spark, sf001, scratch_dir):
+    from eventide.plans import text
+    from eventide.sources.files import read_lines
+    path = os.path.join(scratch_dir, "lines")
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    lines.orderBy("line_id").select("line").coalesce(1).write.text(path)
+    from_files = text.word_count(read_lines(spark, path))
+    from_table = text.word_count_file(spark, sf001)
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+def test_insert_select_by_position(spark):
+    from eventide.sinks.tables import insert_select
+    spark.sql("CREATE TABLE IF NOT EXISTS gen_rows (ts BIGINT, id STRING, vc INT) USING parquet")
+    rows = generators.source_datagen(spark, seed=3).select("ts", "id", "vc")
+    insert_select(rows, "gen_rows", overwrite=True)
+    assert spark.table("gen_rows").count() == 9001
+
+
+def test_catalogs(spark, scratch_dir):
+    assert catalog.catalog_default(spark).first().current_database == "default"
+    url = f"jdbc:derby:{scratch_dir}/catdb;create=true"
+    jdbc.ensure_table(spark, url, "SENSOR_REGISTRY", "sensor_id VARCHAR(40)")
+    names = {r.tableName.upper() for r in catalog.jdbc_catalog_tables(spark, "reldb", url, "APP").collect()}
+    assert "SENSOR_REGISTRY" in names
