@@ -80,6 +80,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
          else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = d.select("*", *[_LOCAL[op](c).over(w).alias(f"_l_{n}")
                             for n, (op, c) in aggs.items()])
+    # Block totals: a map-side partial aggregate of the input, then a small
+    # shuffle of one row per (key, block).
     totals = d.groupBy(*part).agg(*[_LOCAL[op](c).alias(f"_t_{n}")
                                     for n, (op, c) in aggs.items()])
     wb = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
