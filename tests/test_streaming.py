@@ -95,3 +95,50 @@ def test_stream_interval_join_equals_table_join(spark, scratch_dir, odd):
     split_table(odd, data, "order_details", ["ts"], 3)
     df = order_detail_interval_join_stream(spark, data, max_files=1)
     assert_same(df, orders.ORDER_DETAIL_INTERVAL_JOIN_SQL, odd)
+
+
+def test_late_counts_do_not_depend_on_batches(spark, split_dir, odd):
+    df = jobs.run_late_click_counts(spark, split_dir, max_files=1)
+    assert_same(df, streams.LATE_CLICK_COUNTS_SQL, odd)
+
+
+VALID_SENSORS = """
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {size}) * 1000) AS window_end,
+       CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS readings
+FROM (SELECT sensor_id, vc, ts - (((ts % {size}) + {size}) % {size}) AS ws FROM sensor_readings
+      WHERE vc IS NOT NULL AND ts * 1000 <= epoch_us(recv_ts) + 3600000000)
+GROUP BY sensor_id, ws
+"""
+
+
+def test_native_watermark_windows_settle_to_table_result(spark, split_dir, odd):
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.joins import run_to_log
+    from eventide.streaming.windows import window_aggregate_stream
+    from tests.oracle import duckdb_rows
+    # A made-up sentinel reading a day after the data moves the watermark past every real window.
+    t = pq.read_table(f"{split_dir}/sensor_readings-0000.parquet").slice(0, 1).to_pylist()[0]
+    t.update(reading_id=-1, sensor_id="sentinel", vc=0, ts=1780387200000,
+             recv_ts=pd_ts("2026-06-02 08:00:00"))
+    pq.write_table(pa.Table.from_pylist([t], schema=pq.read_schema(f"{split_dir}/sensor_readings-0000.parquet")),
+                   f"{split_dir}/sensor_readings-9999.parquet")
+    s = stream_table(spark, split_dir, "sensor_readings", 1).where(F.col("vc").isNotNull())
+    agg = window_aggregate_stream(s, "ts", "5 seconds", ["sensor_id"],
+                                  [F.sum(F.col("vc").cast("bigint")).alias("vc_sum"),
+                                   F.count(F.lit(1)).alias("readings")], delay="3 hours")
+    out = run_to_log(spark, agg.select("sensor_id", "window_start", "window_end", "vc_sum", "readings"),
+                     "native_windows")
+    got = {(r.sensor_id, r.window_start): (r.vc_sum, r.readings)
+           for r in out.where(F.col("window_start").between("2026-06-01", "2026-06-02")).collect()}
+    _, want = duckdb_rows(VALID_SENSORS.format(size=5000), odd)
+    want = {(r[0], r[1]): (r[3], r[4]) for r in want
+            if str(r[1]) >= "2026-06-01" and str(r[1]) < "2026-06-02"}
+    assert got == want
+
+
+def pd_ts(text):
+    import datetime as dt
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
