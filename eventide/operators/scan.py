@@ -57,6 +57,12 @@ def int_block(c: str | Column, grain: int) -> Column:
     return F.floor(c / F.lit(grain)).cast("bigint")
 
 
+def score_block(c: str | Column, width: float) -> Column:
+    """Block number of a numeric order column: floor(c / width), monotone in c."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.floor(c / F.lit(width)).cast("bigint")
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 

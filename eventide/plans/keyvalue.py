@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators import keyed
+from eventide.operators import keyed, scan
 from eventide.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
 REFERENCE_SET = "tags:00:0"
+SCORE_BAND = 10.0
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +282,16 @@ def kv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.when(F.col("_r.op") == "ZADD", F.col("_r.score")).otherwise(F.lit(0.0))
     present = (F.col("_r.op") == "ZADD") | F.col("_inc").isNotNull()
     s = s.where(present).withColumn("score", base + F.coalesce(F.col("_inc"), F.lit(0.0)))
-    # One row per live member: the rank window is over the board's members,
-    # not over its command history.
-    rn = F.row_number().over(Window.partitionBy("key").orderBy("score", "member"))
-    s = s.withColumn("rank", (rn - 1).cast("bigint"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    return s.select("key", "member", "score", "rank", (n - 1 - F.col("rank")).cast("bigint").alias("rev_rank"))
+    # Ranks are positions in (score, member) order per board, computed with a
+    # block scan over score bands so that a board with very many members is
+    # spread over tasks; the member count per board is a plain aggregate.
+    s = s.select("key", "member", "score")
+    ranked = scan.running(s, ["key"], ["score", "member"], scan.score_block("score", SCORE_BAND),
+                          {"_pos": ("count", F.lit(1))})
+    sizes = s.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    out = ranked.join(sizes, "key").withColumn("rank", (F.col("_pos") - 1).cast("bigint"))
+    return out.select("key", "member", "score", "rank",
+                      (F.col("_n") - 1 - F.col("rank")).cast("bigint").alias("rev_rank"))
 
 
 KV_LEADERBOARD_SQL = """

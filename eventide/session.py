@@ -24,14 +24,37 @@ BASE_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Scan split and shuffle partition counts for a given input volume.
+
+    Scans read `partition_bytes` per task; shuffles start with as many
+    partitions as the input has scan splits (at least 200) and adaptive
+    execution coalesces small ones, so each reduce task holds a bounded
+    share and spills instead of failing when a stage is larger than memory.
+    """
+    parts = max(200, input_bytes // partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }
+
+
 def build_session(master: str | None = None, app: str = "eventide",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the settings the operators rely on."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Get or create a session with the settings the operators rely on.
+
+    `input_bytes`, the expected volume of the largest input, sizes scan
+    splits and shuffle partitions (see sizing_conf).
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
