@@ -265,6 +265,16 @@ FROM sets, a WHERE key <> 'tags:00:0'
 """
 
 
+def set_random_members(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """One member drawn per set key (SRANDMEMBER), repeatable for a seed.
+
+    The draw is the member with the smallest seeded hash: an aggregate, so
+    the same seed gives the same member however the data is partitioned.
+    """
+    return (set_members(spark, data_dir).groupBy("key")
+            .agg(F.min_by("member", F.xxhash64("member", F.lit(seed))).alias("member")))
+
+
 # --- sorted sets -----------------------------------------------------------------------------
 
 def kv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,3 +157,10 @@ def test_list_edit(spark, replay, edit):
 
 def test_as_of_constant():
     assert keyvalue.AS_OF == dt.datetime(2026, 6, 1, 10, tzinfo=dt.timezone.utc)
+
+
+def test_random_member_is_a_member_and_repeatable(spark, sf001):
+    a = {r.key: r.member for r in keyvalue.set_random_members(spark, sf001, seed=5).collect()}
+    b = {r.key: r.member for r in keyvalue.set_random_members(spark, sf001, seed=5).collect()}
+    members = {r.key: set(r.members) for r in keyvalue.kv_set_members(spark, sf001).collect()}
+    assert a == b and all(m in members[k] for k, m in a.items())
