@@ -142,3 +142,12 @@ def test_native_watermark_windows_settle_to_table_result(spark, split_dir, odd):
 def pd_ts(text):
     import datetime as dt
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def test_config_enrich_stream(spark, scratch_dir, odd):
+    data = os.path.join(scratch_dir, "cfg")
+    os.makedirs(data)
+    split_table(odd, data, "sensor_config", ["ts"], 2)
+    split_table(odd, data, "sensor_readings", ["recv_ts", "reading_id"], 3)
+    df = jobs.run_config_enrich(spark, data, max_files=1)
+    assert_same(df, streams.SENSOR_CONFIG_ENRICH_SQL, odd)
