@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import INTEGER
-from eventide.operators.scan import int_block, running
+from eventide.operators.scan import BLK, int_block, running
 
 SEQ_BLOCK = 1 << 16
 
@@ -49,6 +49,31 @@ def concat_in_order(seq: str, value: str) -> Column:
     return F.array_join(F.transform(items, lambda x: x["v"]), "")
 
 
+def _sum_and_floor(d: DataFrame, key: str, block: Column) -> DataFrame:
+    """Add _s, the prefix sum of _d in seq order, and _m, the least prefix sum before each row.
+
+    One two-level scan carries both: per block the total of _d and the least
+    local prefix sum before a row; across blocks the offset (earlier totals)
+    and the least value reached in earlier blocks.
+    """
+    part = [key, BLK]
+    d = d.withColumn(BLK, block)
+    w = Window.partitionBy(*part).orderBy("seq")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (d.withColumn("_ls", F.sum(F.col("_d").cast("bigint")).over(run))
+             .withColumn("_lm", F.min(F.col("_ls") - F.col("_d")).over(run)))
+    totals = local.groupBy(*part).agg(F.sum(F.col("_d").cast("bigint")).alias("_t"),
+                                      F.min(F.col("_ls") - F.col("_d")).alias("_low"))
+    prior = Window.partitionBy(key).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.withColumn("_o", F.coalesce(F.sum("_t").over(prior), F.lit(0).cast("bigint")))
+               .withColumn("_pm", F.min(F.col("_o") + F.col("_low")).over(prior))
+               .select(*part, "_o", "_pm"))
+    j = local.join(offsets, part, "left")
+    return (j.withColumn("_s", F.col("_o") + F.col("_ls"))
+            .withColumn("_m", F.least(F.col("_pm"), F.col("_o") + F.col("_lm")))
+            .drop("_ls", "_lm", "_o", "_pm", BLK))
+
+
 def replay_lists(cmds: DataFrame, key: str = "key") -> DataFrame:
     """Final (key, pos, value) items of deques built by LPUSH/RPUSH/LPOP/RPOP.
 
@@ -66,8 +91,7 @@ def replay_lists(cmds: DataFrame, key: str = "key") -> DataFrame:
     pop = op.isin("LPOP", "RPOP")
     d = cmds.where(push | pop).withColumn("_d", F.when(push, F.lit(1)).otherwise(F.lit(-1)))
     block = int_block("seq", SEQ_BLOCK)
-    d = running(d, [key], ["seq"], block, {"_s": ("sum", F.col("_d").cast("bigint"))})
-    d = running(d, [key], ["seq"], block, {"_m": ("min", F.col("_s") - F.col("_d"))})
+    d = _sum_and_floor(d, key, block)
     size_before = F.col("_s") - F.col("_d") - F.least(F.col("_m"), F.lit(0))
     eff_pop = pop & (size_before > 0)
     dh = (F.when(op == "LPUSH", F.lit(-1)).when((op == "LPOP") & eff_pop, F.lit(1)).otherwise(F.lit(0)))
