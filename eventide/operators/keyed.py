@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import INTEGER
 from eventide.operators.scan import BLK, int_block, running
+from eventide.session import cut_lineage
 
 SEQ_BLOCK = 1 << 16
 
@@ -60,8 +61,8 @@ def _sum_and_floor(d: DataFrame, key: str, block: Column) -> DataFrame:
     d = d.withColumn(BLK, block)
     w = Window.partitionBy(*part).orderBy("seq")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (d.withColumn("_ls", F.sum(F.col("_d").cast("bigint")).over(run))
-             .withColumn("_lm", F.min(F.col("_ls") - F.col("_d")).over(run)))
+    local = cut_lineage(d.withColumn("_ls", F.sum(F.col("_d").cast("bigint")).over(run))
+                        .withColumn("_lm", F.min(F.col("_ls") - F.col("_d")).over(run)))
     totals = local.groupBy(*part).agg(F.sum(F.col("_d").cast("bigint")).alias("_t"),
                                       F.min(F.col("_ls") - F.col("_d")).alias("_low"))
     prior = Window.partitionBy(key).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +99,7 @@ def replay_lists(cmds: DataFrame, key: str = "key") -> DataFrame:
     dt = (F.when(op == "RPUSH", F.lit(1)).when((op == "RPOP") & eff_pop, F.lit(-1)).otherwise(F.lit(0)))
     d = d.withColumns({"_dh": dh.cast("bigint"), "_dt": dt.cast("bigint")})
     d = running(d, [key], ["seq"], block, {"_h": ("sum", F.col("_dh")), "_t": ("sum", F.col("_dt"))})
-    d = d.withColumn("_t", F.col("_t") - F.lit(1))
+    d = cut_lineage(d.withColumn("_t", F.col("_t") - F.lit(1)))
     ends = d.groupBy(key).agg(F.max_by(F.struct("_h", "_t"), "seq").alias("_end"))
     pushes = (d.where(push)
               .withColumn("pos", F.when(op == "LPUSH", F.col("_h")).otherwise(F.col("_t")))

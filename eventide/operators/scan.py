@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import cut_lineage
+
 BLK = "_blk"
 
 _LOCAL = {
@@ -144,6 +146,8 @@ def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     d = d.withColumn("_lp", F.row_number().over(w))
     d = d.withColumn("_bn", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     d = d.withColumns({dst: F.lag(F.col(src), k).over(w) for src, dst in cols.items()})
+    # The rows feed three branches (body, heads, tails): materialize them once.
+    d = cut_lineage(d)
     body = d.where(F.col("_lp") > k)
     heads = d.where(F.col("_lp") <= k).drop(*cols.values())
     tails = d.where(F.col("_lp") > F.col("_bn") - k).select(
@@ -163,14 +167,16 @@ def trailing_range_sums(df: DataFrame, keys: Sequence[str], ts: str, width: int,
     aggs maps an output name to ('sum' | 'count', column).
     """
     keys = list(keys)
-    vals = {n: (F.when(c.isNotNull(), F.lit(1)) if op == "count" else c)
+    vals = {n: (F.when(c.isNotNull(), F.lit(1)) if op == "count" else c).cast("bigint")
             for n, (op, c) in aggs.items()}
-    enter = df.select("*", F.col(ts).alias("_et"), F.lit(True).alias("_row"),
-                      *[v.cast("bigint").alias(f"_v_{n}") for n, v in vals.items()])
-    leave = df.select(*keys, (F.col(ts) + F.lit(width + 1)).alias("_et"),
-                      F.lit(False).alias("_row"),
-                      *[(-v.cast("bigint")).alias(f"_v_{n}") for n, v in vals.items()])
-    ev = enter.unionByName(leave, allowMissingColumns=True)
+    # Each row becomes an enter event and a leave event (one pass, no union);
+    # leave events keep only the key so the shuffle stays narrow.
+    d = df.withColumn("_row", F.explode(F.array(F.lit(True), F.lit(False))))
+    enter = F.col("_row")
+    ev = d.select(*keys, *[F.when(enter, F.col(c)).alias(c) for c in df.columns if c not in keys],
+                  "_row",
+                  F.when(enter, F.col(ts)).otherwise(F.col(ts) + F.lit(width + 1)).alias("_et"),
+                  *[F.when(enter, v).otherwise(-v).alias(f"_v_{n}") for n, v in vals.items()])
     out = running(ev, keys, ["_et"], int_block("_et", grain),
                   {n: ("sum", F.col(f"_v_{n}")) for n in aggs}, peers=True)
     out = out.where(F.col("_row"))
@@ -196,3 +202,50 @@ def trailing_range_window(df: DataFrame, keys: Sequence[str], ts: str, width: in
     u = own.unionByName(halo)
     out = u.select("*", *[e.over(w).alias(n) for n, e in exprs.items()])
     return out.where(F.col("_own")).drop("_pane", "_own")
+
+
+def trailing_range_extrema(df: DataFrame, keys: Sequence[str], ts: str, width: int, value: str,
+                           row_id: str, max_name: str = "max_value",
+                           min_name: str = "min_value") -> DataFrame:
+    """Max and min of `value` over the key's rows with t - width <= time <= t, in linear time.
+
+    Rows are grouped in panes of `width`. For a row at t in pane p the frame
+    is the rows of pane p up to t (a running max/min in time order) plus the
+    rows of pane p - 1 from t - width on (a running max/min in reverse time
+    order, read at a probe placed at t - width). Pane p - 1 is copied into
+    pane p's partition and the probes are copies of the rows, so the windows
+    are partitioned by (key, pane) and only use incremental frames; the two
+    halves of each row meet in an aggregate on (key, pane, row id) that needs
+    no further shuffle. `row_id` must identify rows.
+    """
+    keys = list(keys)
+    cols = df.columns
+    v = F.col(value)
+    base = df.withColumn("_pane", F.floor(F.col(ts) / F.lit(width)).cast("bigint"))
+    # Each row appears as itself (kind 0), as a copy in the next pane (1) and
+    # as a probe at t - width (2): one pass over the input, no union.
+    u = base.withColumn("_kind", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
+    u = u.withColumns({
+        "_pane": F.col("_pane") + F.when(F.col("_kind") == 1, F.lit(1)).otherwise(F.lit(0)),
+        "_o": F.col(ts) - F.when(F.col("_kind") == 2, F.lit(width)).otherwise(F.lit(0)),
+    })
+    part = [*keys, "_pane"]
+    up = (Window.partitionBy(*part).orderBy(F.col("_o"))
+          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    down = (Window.partitionBy(*part).orderBy(F.col("_o").desc())
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    is_own, is_halo, is_probe = F.col("_kind") == 0, F.col("_kind") == 1, F.col("_kind") == 2
+    u = u.select("*",
+                 F.max(F.when(is_own, v)).over(up).alias("_amax"),
+                 F.min(F.when(is_own, v)).over(up).alias("_amin"),
+                 F.max(F.when(is_halo, v)).over(down).alias("_bmax"),
+                 F.min(F.when(is_halo, v)).over(down).alias("_bmin"))
+    g = u.where(~is_halo).groupBy(*part, row_id).agg(
+        F.first(F.when(is_own, F.struct(*[F.col(c) for c in cols])), ignorenulls=True).alias("_row"),
+        F.max(F.when(is_own, F.col("_amax"))).alias("_amax"),
+        F.min(F.when(is_own, F.col("_amin"))).alias("_amin"),
+        F.max(F.when(is_probe, F.col("_bmax"))).alias("_bmax"),
+        F.min(F.when(is_probe, F.col("_bmin"))).alias("_bmin"))
+    return g.select(*[F.col(f"_row.{c}").alias(c) for c in cols],
+                    F.greatest("_amax", "_bmax").alias(max_name),
+                    F.least("_amin", "_bmin").alias(min_name))

@@ -314,8 +314,8 @@ def sensor_frame_stats(spark: SparkSession, data_dir: str, width_ms: int = 2000)
     """Sum, max and min over one shared trailing event-time frame per reading."""
     d = scan.trailing_range_sums(levels(spark, data_dir), KEY, "ts", width_ms,
                                  {"sum_vc": ("sum", F.col("vc"))})
-    d = scan.trailing_range_window(d, KEY, "ts", width_ms,
-                                   {"max_vc": F.max("vc"), "min_vc": F.min("vc")})
+    d = scan.trailing_range_extrema(d, KEY, "ts", width_ms, "vc", "reading_id",
+                                    max_name="max_vc", min_name="min_vc")
     return d.select("reading_id", "sensor_id", "ts", "vc", "sum_vc", "max_vc", "min_vc")
 
 

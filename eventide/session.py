@@ -100,3 +100,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+
+
+def cut_lineage(df):
+    """Materialize a DataFrame that several branches of a plan read.
+
+    Written once to the shared checkpoint folder, it is read by every branch
+    instead of being recomputed (scan and shuffle) per branch, and a lost
+    executor does not force recomputation from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
