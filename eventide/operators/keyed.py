@@ -25,9 +25,13 @@ SEQ_BLOCK = 1 << 16
 
 
 def commands(log: DataFrame, prefix: str) -> DataFrame:
-    """Commands on keys with `prefix`, one row per seq, with upper-cased `op`."""
+    """Commands on keys with `prefix`, one row per seq, with upper-cased `op`.
+
+    The replays read these commands in several branches (per key, per
+    member, key lists), so they are materialized once.
+    """
     d = log.where(F.col("key").startswith(prefix)).dropDuplicates(["seq"])
-    return d.withColumn("op", F.upper(F.col("cmd")))
+    return cut_lineage(d.withColumn("op", F.upper(F.col("cmd"))))
 
 
 def amount(c: str | Column) -> Column:

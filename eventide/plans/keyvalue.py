@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators import keyed, scan
+from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -202,9 +203,8 @@ def kv_list_edit(spark: SparkSession, data_dir: str, edit: str = "rotate", pivot
 
 # --- sets --------------------------------------------------------------------------------
 
-def set_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(key, member) pairs present at the end of the log."""
-    c = keyed.commands(log(spark, data_dir), "tags:")
+def set_members(c: DataFrame) -> DataFrame:
+    """(key, member) pairs present at the end of the set commands `c`."""
     op = F.col("op")
     last_del = c.groupBy("key").agg(F.max(F.when(op == "DEL", F.col("seq"))).alias("_del"))
     m = (c.where(op.isin("SADD", "SREM") & F.col("field").isNotNull())
@@ -217,8 +217,9 @@ def set_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members (ascending) and size of every tags: key."""
-    keys = keyed.commands(log(spark, data_dir), "tags:").select("key").distinct()
-    sets = set_members(spark, data_dir).groupBy("key").agg(F.sort_array(F.collect_list("member")).alias("m"))
+    c = keyed.commands(log(spark, data_dir), "tags:")
+    keys = c.select("key").distinct()
+    sets = set_members(c).groupBy("key").agg(F.sort_array(F.collect_list("member")).alias("m"))
     out = keys.join(sets, "key", "left").withColumn(
         "members", F.coalesce(F.col("m"), F.array().cast("array<string>")))
     return out.select("key", "members", F.size("members").cast("bigint").alias("size"))
@@ -245,7 +246,7 @@ def kv_set_algebra(spark: SparkSession, data_dir: str, reference: str = REFERENC
     The reference set's members become one array value through a scalar
     subquery, evaluated once; the other sets stay distributed.
     """
-    sets = kv_set_members(spark, data_dir)
+    sets = cut_lineage(kv_set_members(spark, data_dir))
     a = sets.where(F.col("key") == reference).select(F.col("members").alias("_a"))
     a_arr = F.coalesce(a.scalar(), F.array().cast("array<string>"))
     b = sets.where(F.col("key") != reference)
@@ -271,7 +272,7 @@ def set_random_members(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     The draw is the member with the smallest seeded hash: an aggregate, so
     the same seed gives the same member however the data is partitioned.
     """
-    return (set_members(spark, data_dir).groupBy("key")
+    return (set_members(keyed.commands(log(spark, data_dir), "tags:")).groupBy("key")
             .agg(F.min_by("member", F.xxhash64("member", F.lit(seed))).alias("member")))
 
 
