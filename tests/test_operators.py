@@ -212,3 +212,38 @@ def test_catalogs(spark, scratch_dir):
     jdbc.ensure_table(spark, url, "SENSOR_REGISTRY", "sensor_id VARCHAR(40)")
     names = {r.tableName.upper() for r in catalog.jdbc_catalog_tables(spark, "reldb", url, "APP").collect()}
     assert "SENSOR_REGISTRY" in names
+
+
+def test_outputs_partition_the_input(spark, sf001, scratch_dir):
+    from eventide.plans import clicks
+    from eventide.sinks import outputs
+    routed = clicks.click_user_routing(spark, sf001)
+    path = os.path.join(scratch_dir, "routes")
+    outputs.write_by_label(routed, "route", path)
+    sizes = {r: outputs.read_label(spark, path, "route", r).count() for r in ("crawler", "qa", "ops", "main")}
+    assert sum(sizes.values()) == routed.count() and all(v > 0 for v in sizes.values())
+    checked = clicks.click_validation(spark, sf001)
+    vpath = os.path.join(scratch_dir, "validated")
+    outputs.write_validated(checked, vpath)
+    bad = outputs.read_label(spark, vpath, "status", "rejected")
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert bad.count() + outputs.read_label(spark, vpath, "status", "accepted").count() == checked.count()
+
+
+def test_approx_visitors_accuracy(spark, sf001):
+    from eventide.plans import clicks
+    exact = {r.window_start: r.visitors for r in clicks.window_unique_visitors(spark, sf001).collect()}
+    approx = {r.window_start: r.visitors_approx
+              for r in clicks.window_unique_visitors_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for w, n in exact.items():
+        assert abs(approx[w] - n) <= (1 if n <= 100 else 0.1 * n)
+
+
+def test_time_columns(spark, sf001):
+    import datetime as dt
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
+    rows = sensors.sensor_time_columns(spark, sf001).select("et", "pt").collect()
+    raw = sensors.readings(spark, sf001).select(F.timestamp_millis("ts").alias("et")).collect()
+    assert sorted(r.et for r in rows) == sorted(r.et for r in raw)
+    assert len({r.pt for r in rows}) == 1 and rows[0].pt >= start

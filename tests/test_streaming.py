@@ -151,3 +151,12 @@ def test_config_enrich_stream(spark, scratch_dir, odd):
     split_table(odd, data, "sensor_readings", ["recv_ts", "reading_id"], 3)
     df = jobs.run_config_enrich(spark, data, max_files=1)
     assert_same(df, streams.SENSOR_CONFIG_ENRICH_SQL, odd)
+
+
+def test_line_parse_stream_equals_table_parse(spark, scratch_dir, odd):
+    from eventide.plans import sensor_feeds
+    data = os.path.join(scratch_dir, "lines")
+    os.makedirs(data)
+    split_table(odd, data, "sensor_lines", ["recv_ts", "line_id"], 3)
+    df = jobs.run_line_parse(spark, data, max_files=1)
+    assert_same(df, sensor_feeds.SENSOR_LINE_PARSE_SQL, odd)
