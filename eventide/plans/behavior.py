@@ -44,3 +44,23 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, item_id, views F
   FROM ({ITEM_VIEW_COUNT_SQL}))
 WHERE rank <= 3
 """
+
+
+def behavior_hourly_pv_uv(spark: SparkSession, data_dir: str, size="1 hour") -> DataFrame:
+    """Page views and distinct viewing users per hour of event time.
+
+    Users are counted in two aggregation levels, (hour, user) then hour, so a
+    busy hour is counted in parallel.
+    """
+    per_user = windows.tumble(page_views(spark, data_dir), "ts", size, ["user_id"],
+                              {"n": ("count", F.lit(1))}, kind="epoch_s")
+    return (per_user.groupBy("window_start", "window_end")
+            .agg(F.sum("n").alias("pv"), F.count(F.lit(1)).alias("uv")))
+
+
+BEHAVIOR_HOURLY_PV_UV_SQL = """
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
+       count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM (SELECT user_id, ts - (((ts % 3600) + 3600) % 3600) AS ws FROM behavior_log WHERE behavior = 'pv')
+GROUP BY ws
+"""

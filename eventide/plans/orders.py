@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import joins
+from eventide.operators import joins, windows
 from eventide.sources.tables import read_table
 
 PAIR_COLUMNS = ["order_id", "user_name", "order_ts", "detail_id", "sku_name", "qty", "detail_ts"]
@@ -100,3 +100,26 @@ SELECT make_timestamp((o.ts - (((o.ts % 10000) + 10000) % 10000)) * 1000) AS win
 FROM shop_orders o JOIN order_details d ON o.order_id = d.order_id
  AND o.ts - (((o.ts % 10000) + 10000) % 10000) = d.ts - (((d.ts % 10000) + 10000) % 10000)
 """
+
+
+def order_revenue_per_minute(spark: SparkSession, data_dir: str, size_ms: int = 60_000) -> DataFrame:
+    """Orders and revenue per minute of order time, each order counted once.
+
+    Exact repeats of an order row are collapsed first (an order id names one
+    order); orders with a null time or amount are left out of the windows
+    and of the sum respectively.
+    """
+    o = (read_table(spark, data_dir, "shop_orders").where(F.col("ts").isNotNull())
+         .dropDuplicates(["order_id"]))
+    out = windows.tumble(o, "ts", size_ms, [], {"orders": ("count", F.lit(1)),
+                                                 "revenue": ("sum", F.col("amount"))})
+    return out.select("window_start", "window_end", "orders", "revenue")
+
+
+ORDER_REVENUE_PER_MINUTE_SQL = """
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       count(*) AS orders, sum(amount) AS revenue
+FROM (SELECT DISTINCT order_id, amount, ts - (((ts % 60000) + 60000) % 60000) AS ws
+      FROM shop_orders WHERE ts IS NOT NULL)
+GROUP BY ws
+"""
