@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import INTEGER
-from eventide.operators.scan import BLK, int_block, running
+from eventide.operators.scan import BLK, HotKeyBlocks, running, with_block
 from eventide.session import cut_lineage
 
 SEQ_BLOCK = 1 << 16
@@ -62,7 +62,7 @@ def _sum_and_floor(d: DataFrame, key: str, block: Column) -> DataFrame:
     and the least value reached in earlier blocks.
     """
     part = [key, BLK]
-    d = d.withColumn(BLK, block)
+    d = with_block(d, [key], block)
     w = Window.partitionBy(*part).orderBy("seq")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = cut_lineage(d.withColumn("_ls", F.sum(F.col("_d").cast("bigint")).over(run))
@@ -95,7 +95,7 @@ def replay_lists(cmds: DataFrame, key: str = "key") -> DataFrame:
     push = op.isin("LPUSH", "RPUSH") & F.col("value").isNotNull()
     pop = op.isin("LPOP", "RPOP")
     d = cmds.where(push | pop).withColumn("_d", F.when(push, F.lit(1)).otherwise(F.lit(-1)))
-    block = int_block("seq", SEQ_BLOCK)
+    block = HotKeyBlocks("seq", SEQ_BLOCK, timestamp=False)
     d = _sum_and_floor(d, key, block)
     size_before = F.col("_s") - F.col("_d") - F.least(F.col("_m"), F.lit(0))
     eff_pop = pop & (size_before > 0)

@@ -65,12 +65,57 @@ def score_block(c: str | Column, width: float) -> Column:
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
+HOT_ROWS_CONF = "eventide.scan.hotRows"
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+class HotKeyBlocks:
+    """Blocks that split only busy keys.
+
+    Keys with more than `hot_rows` rows are cut into fine blocks of
+    `grain` order units (e.g. 10 ms of arrival time); every other key is one
+    block, so its rows are scanned in a single task and the block table has
+    one row for it. The busy keys are found with a map-side combined count
+    per key; at most total_rows / hot_rows keys can be busy, which bounds
+    the broadcast list.
+
+    `order` is the first order column: a timestamp (micros are used) or an
+    integral column. The threshold defaults to the session setting
+    eventide.scan.hotRows (1,000,000 rows).
+    """
+
+    def __init__(self, order: str, grain: int, hot_rows: int | None = None, timestamp: bool = True):
+        self.order, self.grain, self.hot_rows, self.timestamp = order, grain, hot_rows, timestamp
+
+    def position(self) -> Column:
+        c = F.col(self.order)
+        return F.unix_micros(c) if self.timestamp else c
+
+    def apply(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        keys = list(keys)
+        fine = F.floor(self.position() / F.lit(self.grain)).cast("bigint")
+        if not keys:
+            return df.withColumn(BLK, fine)
+        limit = self.hot_rows or int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > limit).select(*keys, F.lit(True).alias("_hot")))
+        d = df.join(F.broadcast(hot), on=keys, how="left")
+        return d.withColumn(BLK, F.when(F.col("_hot"), fine).otherwise(F.lit(0).cast("bigint"))).drop("_hot")
+
+
+def with_block(df: DataFrame, keys: Sequence[str], block: Column | HotKeyBlocks) -> DataFrame:
+    """Add the block column `_blk` from a fixed expression or a HotKeyBlocks rule."""
+    if isinstance(block, HotKeyBlocks):
+        return block.apply(df, keys)
+    return df.withColumn(BLK, block)
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-            block: Column, aggs: dict[str, tuple[str, Column]],
+            block: Column | HotKeyBlocks, aggs: dict[str, tuple[str, Column]],
             peers: bool = False, keep_block: bool = False) -> DataFrame:
     """Add running aggregates per key in `order`, computed in two levels.
 
@@ -82,7 +127,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     keys = list(keys)
     part = [*keys, BLK]
-    d = df.withColumn(BLK, block)
+    d = with_block(df, keys, block)
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
          else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -177,7 +222,7 @@ def trailing_range_sums(df: DataFrame, keys: Sequence[str], ts: str, width: int,
                   "_row",
                   F.when(enter, F.col(ts)).otherwise(F.col(ts) + F.lit(width + 1)).alias("_et"),
                   *[F.when(enter, v).otherwise(-v).alias(f"_v_{n}") for n, v in vals.items()])
-    out = running(ev, keys, ["_et"], int_block("_et", grain),
+    out = running(ev, keys, ["_et"], HotKeyBlocks("_et", grain, timestamp=False),
                   {n: ("sum", F.col(f"_v_{n}")) for n in aggs}, peers=True)
     out = out.where(F.col("_row"))
     return out.withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in aggs}).drop(

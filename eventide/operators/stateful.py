@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.scan import BLK, _order_cols, lag_in_order
+from eventide.operators.scan import BLK, _order_cols, lag_in_order, with_block
 
 
 def consecutive_alert(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -35,7 +35,7 @@ def running_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Ascending array of the distinct values of the key up to and including each row."""
     keys = list(keys)
     part = [*keys, BLK]
-    d = df.withColumn(BLK, block)
+    d = with_block(df, keys, block)
     w = (Window.partitionBy(*part).orderBy(*_order_cols(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = d.withColumn("_local", F.collect_set(value).over(w))
@@ -78,7 +78,7 @@ def running_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys = list(keys)
     order = list(order)
     part = [*keys, BLK]
-    d = df.withColumn(BLK, block)
+    d = with_block(df, keys, block)
     arr = T.ArrayType(d.schema[value].dataType)
     in_cols = list(dict.fromkeys([*part, *order, value]))
 

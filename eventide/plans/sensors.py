@@ -29,7 +29,8 @@ def levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_block():
-    return scan.time_block("recv_ts", BLOCK_MS)
+    """Busy sensors are cut into 10 ms blocks of arrival time; others are one block."""
+    return scan.HotKeyBlocks("recv_ts", BLOCK_MS * 1000)
 
 
 def sum_count() -> dict:
@@ -269,7 +270,7 @@ FROM sensor_readings WHERE vc IS NOT NULL
 
 def sensor_range_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum by event time; equal timestamps share a value."""
-    d = scan.running(levels(spark, data_dir), KEY, ["ts"], scan.int_block("ts", BLOCK_MS),
+    d = scan.running(levels(spark, data_dir), KEY, ["ts"], scan.HotKeyBlocks("ts", BLOCK_MS, timestamp=False),
                      {"running_sum": ("sum", F.col("vc").cast("bigint"))}, peers=True)
     return d.select("reading_id", "sensor_id", "ts", "vc", "running_sum")
 
@@ -283,7 +284,7 @@ FROM sensor_readings WHERE vc IS NOT NULL
 
 def sensor_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of the sensor with event time up to this one's."""
-    d = scan.running(levels(spark, data_dir), KEY, ["ts"], scan.int_block("ts", BLOCK_MS),
+    d = scan.running(levels(spark, data_dir), KEY, ["ts"], scan.HotKeyBlocks("ts", BLOCK_MS, timestamp=False),
                      {"running_count": ("count", F.lit(1))}, peers=True)
     return d.select("reading_id", "sensor_id", "ts", "running_count")
 

@@ -45,7 +45,7 @@ WORD_COUNT_FILE_SQL = _TOKENS_SQL + "SELECT word, count(*) AS count FROM w GROUP
 def word_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each token, how many times its word has appeared so far (line_id, pos order)."""
     t = tokens(read_table(spark, data_dir, "text_lines"), keep=("line_id",))
-    out = scan.running(t, ["word"], ["line_id", "pos"], scan.int_block("line_id", LINE_BLOCK),
+    out = scan.running(t, ["word"], ["line_id", "pos"], scan.HotKeyBlocks("line_id", LINE_BLOCK, timestamp=False),
                        {"running_count": ("count", F.lit(1))})
     return out.select("line_id", "pos", "word", "running_count")
 

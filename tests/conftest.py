@@ -28,6 +28,9 @@ def spark():
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "spark.driver.memory": "8g",
+               # Treat keys with more than 300 rows as busy, so that the test tables
+               # exercise both the split (busy) and the single-block paths of the scans.
+               "eventide.scan.hotRows": "300",
                "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
