@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms
+from eventide.operators.scan import BLK, HotKeyBlocks, with_block
 
 T = "_t"
 _OPS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -124,15 +125,16 @@ def session(df: DataFrame, time_col: str, gap, keys: Sequence[str],
     """Per-key sessions: a row more than `gap` after the previous row starts a new one.
 
     Rows exactly `gap` apart share a session; a session ends at its last row
-    plus `gap`. Computed without sending a key's rows to one task: sessions
-    are first built inside fixed time blocks (fragments), then fragments of a
-    key are chained in time order; the fragment table is far smaller than
-    the rows for busy keys.
+    plus `gap`. Computed without sending a busy key's rows to one task:
+    sessions are first built inside blocks (fragments) - 10 ms time blocks
+    for busy keys, the whole key otherwise - then the fragments of a key are
+    chained in time order; the fragment table is far smaller than the rows.
     """
     gap_us = _us(gap)
     keys = list(keys)
     d = time_micros(df, time_col, kind)
-    d = d.withColumn("_b", F.floor(F.col(T) / F.lit(block_ms * 1000)).cast("bigint"))
+    d = with_block(d, keys, HotKeyBlocks(T, block_ms * 1000, timestamp=False))
+    d = d.withColumnRenamed(BLK, "_b")
     w = Window.partitionBy(*keys, "_b").orderBy(T)
     starts = d.withColumn(
         "_fs", F.when(F.coalesce(F.col(T) - F.lag(T).over(w) > F.lit(gap_us), F.lit(True)),
