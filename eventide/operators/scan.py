@@ -156,21 +156,6 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return running(df, keys, order, block, {name: ("count", F.lit(1))}, keep_block=keep_block)
 
 
-def lag_by_position(df: DataFrame, keys: Sequence[str], pos: str, k: int,
-                    cols: dict[str, str]) -> DataFrame:
-    """Attach the values of the row k positions earlier in the same key.
-
-    `pos` is a dense 1-based position per key (from row_numbers). The lookup
-    is an equi-join on (key, position), so its shuffle is spread evenly over
-    positions rather than concentrated on hot keys. cols maps a source column
-    to the output name of its lagged value; missing rows give nulls.
-    """
-    keys = list(keys)
-    prior = df.select(*keys, (F.col(pos) + F.lit(k)).alias(pos),
-                      *[F.col(src).alias(dst) for src, dst in cols.items()])
-    return df.join(prior, on=[*keys, pos], how="left")
-
-
 def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  block: Column, k: int, cols: dict[str, str],
                  rn: str = "rn", aggs: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
@@ -229,26 +214,6 @@ def trailing_range_sums(df: DataFrame, keys: Sequence[str], ts: str, width: int,
         "_et", "_row", *[f"_v_{n}" for n in aggs])
 
 
-def trailing_range_window(df: DataFrame, keys: Sequence[str], ts: str, width: int,
-                          exprs: dict[str, Column]) -> DataFrame:
-    """Window aggregates over the key's rows with t - width <= time <= t.
-
-    Rows are grouped in panes of `width` time units; each pane also sees a
-    copy of the previous pane (the only rows its frames can reach), so the
-    window is partitioned by (key, pane) rather than by key alone.
-    exprs maps an output name to an aggregate expression such as F.max("vc").
-    """
-    keys = list(keys)
-    pane = F.floor(F.col(ts) / F.lit(width)).cast("bigint")
-    own = df.withColumn("_pane", pane).withColumn("_own", F.lit(True))
-    halo = own.withColumn("_pane", F.col("_pane") + F.lit(1)).withColumn("_own", F.lit(False))
-    w = (Window.partitionBy(*keys, "_pane").orderBy(F.col(ts))
-         .rangeBetween(-width, Window.currentRow))
-    u = own.unionByName(halo)
-    out = u.select("*", *[e.over(w).alias(n) for n, e in exprs.items()])
-    return out.where(F.col("_own")).drop("_pane", "_own")
-
-
 def trailing_range_extrema(df: DataFrame, keys: Sequence[str], ts: str, width: int, value: str,
                            row_id: str, max_name: str = "max_value",
                            min_name: str = "min_value") -> DataFrame:

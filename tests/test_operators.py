@@ -247,3 +247,39 @@ def test_time_columns(spark, sf001):
     raw = sensors.readings(spark, sf001).select(F.timestamp_millis("ts").alias("et")).collect()
     assert sorted(r.et for r in rows) == sorted(r.et for r in raw)
     assert len({r.pt for r in rows}) == 1 and rows[0].pt >= start
+
+
+def test_time_helpers(spark):
+    from eventide.functions import time as tf
+    df = spark.createDataFrame([(1780304402803, 1780304402)], "ms long, s long")
+    row = df.select(tf.epoch_to_ms("s", "s").alias("a"), tf.epoch_to_timestamp("ms").alias("t"),
+                    tf.timestamp_to_ms(tf.epoch_to_timestamp("ms")).alias("back"),
+                    tf.timestamp_to_micros(tf.epoch_to_timestamp("s", "s")).alias("us"),
+                    tf.time_bucket(tf.epoch_to_timestamp("ms")).alias("b")).first()
+    assert row.a == 1780304402000 and row.back == 1780304402803 and row.us == 1780304402000000
+    assert row.b == "2026-06-01 09-00"
+    cols = tf.with_time_columns(df, "ms").columns
+    assert cols[-2:] == ["et", "pt"]
+    assert tf.duration_ms("10 seconds") == 10000 and tf.duration_ms("5 min") == 300000
+
+
+def test_split_routes_and_payloads(spark, sf001):
+    from eventide.operators import routing
+    from eventide.plans import clicks
+    routed = clicks.click_user_routing(spark, sf001)
+    parts = routing.split_routes(routed, ["crawler", "qa", "ops", "main"])
+    assert sum(p.count() for p in parts.values()) == routed.count()
+    msgs = kafka.value_messages(routed, clicks.click_line())
+    assert msgs.count() == routed.count() and msgs.schema[0].dataType.simpleString() == "binary"
+    ups = kafka.upsert_messages(spark.createDataFrame([("s1", 5)], "id string, svc long"), "id", ["id", "svc"])
+    assert [(r.key, r.value) for r in ups.collect()] == [(b"s1", b"s1,5")]
+
+
+def test_bucketed_text_round_trip(spark, scratch_dir):
+    from eventide.sinks import files
+    df = spark.createDataFrame([("2026-06-01 09-00", "a,/x,1"), ("2026-06-01 09-01", ",,2")],
+                               "bucket string, line string")
+    path = os.path.join(scratch_dir, "buckets")
+    files.write_bucketed_text(df, path, max_records_per_file=1)
+    back = files.read_bucketed_text(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

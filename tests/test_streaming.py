@@ -160,3 +160,51 @@ def test_line_parse_stream_equals_table_parse(spark, scratch_dir, odd):
     split_table(odd, data, "sensor_lines", ["recv_ts", "line_id"], 3)
     df = jobs.run_line_parse(spark, data, max_files=1)
     assert_same(df, sensor_feeds.SENSOR_LINE_PARSE_SQL, odd)
+
+
+def test_native_sessions_and_keyed_state(spark, scratch_dir):
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from eventide.operators.udf import process_keyed_stream
+    from eventide.streaming.joins import run_to_log
+    from eventide.streaming.windows import session_aggregate_stream
+    data = os.path.join(scratch_dir, "sess")
+    os.makedirs(data)
+    rows = [("u1", 1000), ("u1", 3000), ("u1", 9000), ("u2", 2000), ("u9", 10_000_000)]
+    spark.createDataFrame(rows, "user_name string, ts long").write.parquet(f"{data}/a")
+    src = spark.readStream.schema("user_name string, ts long").parquet(f"{data}/a")
+    sess = session_aggregate_stream(src, "ts", "5 seconds", ["user_name"],
+                                    [F.count(F.lit(1)).alias("clicks")], delay="1 second", arrival=None)
+    out = run_to_log(spark, sess.select("user_name", "window_start", "window_end", "clicks"), "sess")
+    got = sorted((r.user_name, r.clicks) for r in out.collect())
+    assert ("u1", 2) in got and ("u1", 1) in got and ("u2", 1) in got
+
+    def count_state(key, pdfs, state):
+        n = state.get[0] if state.exists else 0
+        for pdf in pdfs:
+            n += len(pdf)
+        state.update((n,))
+        yield pd.DataFrame({"user_name": [key[0]], "n": [n]})
+
+    src2 = spark.readStream.schema("user_name string, ts long").parquet(f"{data}/a")
+    counted = process_keyed_stream(src2, ["user_name"], count_state, "user_name string, n long",
+                                   "n long", mode="update")
+    ck = os.path.join(scratch_dir, "ck_state")
+    res = {}
+    q = (counted.writeStream.outputMode("update").option("checkpointLocation", ck)
+         .foreachBatch(lambda b, i: res.update({r.user_name: r.n for r in b.collect()}))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert res == {"u1": 3, "u2": 1, "u9": 1}
+
+
+def test_stream_ttl_join_equals_table_join(spark, scratch_dir, odd):
+    from eventide.plans import orders
+    from eventide.streaming.joins import order_detail_join_ttl_stream
+    data = os.path.join(scratch_dir, "orders_ttl")
+    os.makedirs(data)
+    split_table(odd, data, "shop_orders", ["ts"], 2)
+    split_table(odd, data, "order_details", ["ts"], 2)
+    df = order_detail_join_ttl_stream(spark, data, max_files=1)
+    assert_same(df, orders.ORDER_DETAIL_JOIN_TTL_SQL, odd)
