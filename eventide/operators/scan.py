@@ -66,41 +66,78 @@ def score_block(c: str | Column, width: float) -> Column:
 
 
 HOT_ROWS_CONF = "eventide.scan.hotRows"
+BLOCK_ROWS_CONF = "eventide.scan.blockRows"
 DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 
 class HotKeyBlocks:
-    """Blocks that split only busy keys.
-
-    Keys with more than `hot_rows` rows are cut into fine blocks of
-    `grain` order units (e.g. 10 ms of arrival time); every other key is one
-    block, so its rows are scanned in a single task and the block table has
-    one row for it. The busy keys are found with a map-side combined count
-    per key; at most total_rows / hot_rows keys can be busy, which bounds
-    the broadcast list.
+    """Blocks that split only busy keys, sized by the key's own row count.
+
+    Keys with more than `hot_rows` rows are cut into blocks of about
+    `block_rows` rows: the key's span of the order column divided into
+    n / block_rows equal ranges, never finer than `grain` order units (e.g.
+    10 ms of arrival time). Every other key is one block, so its rows are
+    scanned in a single task and the block table has one row for it. Busy
+    keys and their spans come from one map-side combined aggregate per key;
+    at most total_rows / hot_rows keys can be busy, which bounds the
+    broadcast list. Blocks are ranges of the order, so they are monotone in
+    it as the scans require.
 
     `order` is the first order column: a timestamp (micros are used) or an
-    integral column. The threshold defaults to the session setting
-    eventide.scan.hotRows (1,000,000 rows).
+    integral column. Thresholds default to the session settings
+    eventide.scan.hotRows (1,000,000) and eventide.scan.blockRows (100,000).
     """
 
-    def __init__(self, order: str, grain: int, hot_rows: int | None = None, timestamp: bool = True):
-        self.order, self.grain, self.hot_rows, self.timestamp = order, grain, hot_rows, timestamp
+    def __init__(self, order: str, grain: int, hot_rows: int | None = None,
+                 timestamp: bool = True, block_rows: int | None = None):
+        self.order, self.grain, self.timestamp = order, grain, timestamp
+        self.hot_rows, self.block_rows = hot_rows, block_rows
+        # Set by apply(): whether any key (or the whole stream) was split.
+        self.split = True
 
     def position(self) -> Column:
         c = F.col(self.order)
         return F.unix_micros(c) if self.timestamp else c
 
+    def _limits(self, spark) -> tuple[int, int]:
+        hot = self.hot_rows or int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+        rows = self.block_rows or int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
+        return hot, max(1, rows)
+
+    def _width(self, lo: Column, hi: Column, n: Column, rows: int) -> Column:
+        pieces = F.ceil(n / F.lit(rows))
+        return F.greatest(F.lit(self.grain).cast("bigint"),
+                          F.ceil((hi - lo + F.lit(1)) / pieces).cast("bigint"))
+
     def apply(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         keys = list(keys)
-        fine = F.floor(self.position() / F.lit(self.grain)).cast("bigint")
+        hot_rows, rows = self._limits(df.sparkSession)
+        pos = self.position()
         if not keys:
-            return df.withColumn(BLK, fine)
-        limit = self.hot_rows or int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > limit).select(*keys, F.lit(True).alias("_hot")))
+            # One ordered stream: its span and size are three numbers.
+            lo, hi, n = df.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
+            self.split = bool(n) and n > hot_rows
+            if not self.split or lo is None:
+                return df.withColumn(BLK, F.lit(0).cast("bigint"))
+            width = max(self.grain, -(-(hi - lo + 1) // -(-n // rows)))
+            return df.withColumn(BLK, F.floor((pos - F.lit(lo)) / F.lit(width)).cast("bigint"))
+        stats = (df.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"),
+                                       F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > hot_rows))
+        hot = cut_lineage(stats.select(*keys, "_lo", self._width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows)
+                                       .alias("_w")))
+        self.split = bool(hot.limit(1).count())
+        if not self.split:
+            return df.withColumn(BLK, F.lit(0).cast("bigint"))
         d = df.join(F.broadcast(hot), on=keys, how="left")
-        return d.withColumn(BLK, F.when(F.col("_hot"), fine).otherwise(F.lit(0).cast("bigint"))).drop("_hot")
+        blk = F.when(F.col("_w").isNotNull(),
+                     F.floor((pos - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0))
+        return d.withColumn(BLK, blk.cast("bigint")).drop("_lo", "_w")
+
+
+def _was_split(block: Column | HotKeyBlocks) -> bool:
+    return not isinstance(block, HotKeyBlocks) or block.split
 
 
 def with_block(df: DataFrame, keys: Sequence[str], block: Column | HotKeyBlocks) -> DataFrame:
@@ -131,6 +168,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
          else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if not _was_split(block):
+        # No key is busy: one block per key, and the local scan is the answer.
+        out = d.select("*", *[_LOCAL[op](c).over(w).alias(n) for n, (op, c) in aggs.items()])
+        return out if keep_block else out.drop(BLK)
     local = d.select("*", *[_LOCAL[op](c).over(w).alias(f"_l_{n}")
                             for n, (op, c) in aggs.items()])
     # Block totals: a map-side partial aggregate of the input, then a small
@@ -173,6 +214,9 @@ def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     part = [*keys, BLK]
     d = running(df, keys, order, block, {rn: ("count", F.lit(1)), **(aggs or {})}, keep_block=True)
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
+    if not _was_split(block):
+        # One block per key: the window lag is already exact.
+        return d.withColumns({dst: F.lag(F.col(src), k).over(w) for src, dst in cols.items()}).drop(BLK)
     d = d.withColumn("_lp", F.row_number().over(w))
     d = d.withColumn("_bn", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     d = d.withColumns({dst: F.lag(F.col(src), k).over(w) for src, dst in cols.items()})
