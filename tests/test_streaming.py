@@ -208,3 +208,30 @@ def test_stream_ttl_join_equals_table_join(spark, scratch_dir, odd):
     split_table(odd, data, "order_details", ["ts"], 2)
     df = order_detail_join_ttl_stream(spark, data, max_files=1)
     assert_same(df, orders.ORDER_DETAIL_JOIN_TTL_SQL, odd)
+
+
+def _run_state_stream(spark, data, step, schema, name):
+    from pyspark.sql import functions as F
+
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.joins import run_to_log
+    from eventide.streaming.state import ordered_state
+    s = stream_table(spark, data, "sensor_readings", 1).where(F.col("vc").isNotNull())
+    out = ordered_state(s, ["sensor_id"], ["recv_ts", "reading_id"], step, schema)
+    return run_to_log(spark, out, name)
+
+
+def test_ordered_state_streams_equal_table_forms(spark, split_dir, odd):
+    from eventide.plans import sensors
+    from eventide.streaming import state
+    df = _run_state_stream(spark, split_dir,
+                           state.running_sum_step("vc", "running_sum", ["reading_id", "sensor_id", "vc"]),
+                           "reading_id long, sensor_id string, vc int, running_sum long", "state_sum")
+    assert_same(df, sensors.SENSOR_RUNNING_SUM_SQL, odd)
+    df = _run_state_stream(spark, split_dir, state.alert_step("vc", 10, ["reading_id", "sensor_id", "vc"]),
+                           "reading_id long, sensor_id string, vc int, prev_vc int, alert boolean",
+                           "state_alert")
+    assert_same(df, sensors.SENSOR_LEVEL_ALERT_SQL, odd)
+    df = _run_state_stream(spark, split_dir, state.top_k_step("vc", 3, "top3", ["reading_id", "sensor_id"]),
+                           "reading_id long, sensor_id string, top3 array<int>", "state_top")
+    assert_same(df, sensors.SENSOR_RUNNING_TOP3_SQL, odd)
