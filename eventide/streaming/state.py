@@ -35,6 +35,9 @@ def ordered_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
         prior = json.loads(state.get[0]) if state.exists else None
         out, new = step(rows, prior)
         state.update((json.dumps(new),))
+        for i, k in enumerate(keys):
+            if k not in out.columns:
+                out.insert(i, k, key[i])
         yield out
 
     return stream.groupBy(*keys).applyInPandasWithState(
@@ -81,3 +84,24 @@ def top_k_step(value: str, k: int, out: str, carry: Sequence[str]) -> Step:
         res[out] = trace
         return res, {"top": top}
     return step
+
+
+def count_window_step(value: str, n: int, slide: int, full_only: bool, row_id: str) -> Step:
+    """Count windows over a key's rows in order: every `slide` rows, the sum of up to the last n.
+
+    With full_only, windows fire only once n rows exist (rows n, n + slide, ...); tumbling count
+    windows are slide = n with full_only. Output: row_no, the firing row's id, vc_sum.
+    """
+    def step(rows: pd.DataFrame, state: dict | None):
+        pos = (state or {}).get("pos", 0)
+        last = list((state or {}).get("last", []))
+        out = []
+        for rid, v in zip(rows[row_id].tolist(), rows[value].astype("int64").tolist()):
+            pos += 1
+            last = [*last, v][-n:]
+            fires = (pos >= n and (pos - n) % slide == 0) if full_only else pos % slide == 0
+            if fires:
+                out.append((pos, rid, sum(last)))
+        res = pd.DataFrame(out, columns=["row_no", row_id, "vc_sum"])
+        return res, {"pos": pos, "last": last}
+    return step

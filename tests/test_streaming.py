@@ -235,3 +235,22 @@ def test_ordered_state_streams_equal_table_forms(spark, split_dir, odd):
     df = _run_state_stream(spark, split_dir, state.top_k_step("vc", 3, "top3", ["reading_id", "sensor_id"]),
                            "reading_id long, sensor_id string, top3 array<int>", "state_top")
     assert_same(df, sensors.SENSOR_RUNNING_TOP3_SQL, odd)
+
+
+def test_count_windows_as_keyed_state(spark, split_dir, odd):
+    from pyspark.sql import functions as F
+
+    from eventide.plans import sensors
+    from eventide.streaming import state
+    schema = "sensor_id string, row_no long, reading_id long, vc_sum long"
+    slide = _run_state_stream(spark, split_dir, state.count_window_step("vc", 5, 3, False, "reading_id"),
+                              schema, "count_slide")
+    assert_same(slide, sensors.SENSOR_COUNT_SLIDE_SQL, odd)
+    full = _run_state_stream(spark, split_dir, state.count_window_step("vc", 5, 3, True, "reading_id"),
+                             schema, "count_slide_full")
+    assert_same(full, sensors.SENSOR_COUNT_SLIDE_FULL_SQL, odd)
+    tumble = _run_state_stream(spark, split_dir, state.count_window_step("vc", 5, 5, True, "reading_id"),
+                               schema, "count_tumble")
+    tumble = tumble.select("sensor_id", (F.col("row_no") / 5).cast("long").alias("group_no"), "vc_sum",
+                           F.col("reading_id").alias("last_reading_id"))
+    assert_same(tumble, sensors.SENSOR_COUNT_TUMBLE_SQL, odd)
