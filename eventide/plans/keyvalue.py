@@ -18,7 +18,7 @@ from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
-REFERENCE_SET = "tags:00:0"
+BASE_SET = "tags:00:0"
 SCORE_BAND = 10.0
 
 
@@ -240,16 +240,16 @@ sets AS (SELECT dl.key, coalesce(list_sort(list(live.member) FILTER (WHERE live.
 KV_SET_MEMBERS_SQL = _SET_SQL + "SELECT key, members, CAST(len(members) AS BIGINT) AS size FROM sets"
 
 
-def kv_set_algebra(spark: SparkSession, data_dir: str, reference: str = REFERENCE_SET) -> DataFrame:
-    """Intersection, union and difference of the reference set with every other set key.
+def kv_set_algebra(spark: SparkSession, data_dir: str, base: str = BASE_SET) -> DataFrame:
+    """Intersection, union and difference of one base set with every other set key.
 
-    The reference set's members become one array value through a scalar
+    The base set's members become one array value through a scalar
     subquery, evaluated once; the other sets stay distributed.
     """
     sets = cut_lineage(kv_set_members(spark, data_dir))
-    a = sets.where(F.col("key") == reference).select(F.col("members").alias("_a"))
+    a = sets.where(F.col("key") == base).select(F.col("members").alias("_a"))
     a_arr = F.coalesce(a.scalar(), F.array().cast("array<string>"))
-    b = sets.where(F.col("key") != reference)
+    b = sets.where(F.col("key") != base)
     return b.select(
         "key",
         F.sort_array(F.array_intersect(a_arr, F.col("members"))).alias("inter"),
