@@ -43,3 +43,29 @@ def session_aggregate_stream(stream: DataFrame, ts_ms: str, gap: str, keys: Sequ
     names = [c for c in g.columns if c not in ("_w", *keys)]
     return g.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                     *names)
+
+
+def cumulate_aggregate_stream(stream: DataFrame, ts_ms: str, step_ms: int, size_ms: int,
+                              keys: Sequence[str], aggs: Sequence[Column], delay_ms: int,
+                              arrival: str | None = "recv_ts") -> DataFrame:
+    """Windows sharing a start that grow by `step_ms` up to `size_ms`, under a watermark.
+
+    Each row is copied to the step ends that follow it within its period; the
+    watermark is set on the step end, with the window size added to the
+    delay so that it trails event time by `delay_ms`. A (period, end) window
+    is emitted once the watermark passes its end.
+    """
+    if size_ms % step_ms:
+        raise ValueError("size must be a multiple of step")
+    s = stream.where(plausible(ts_ms, arrival)) if arrival else stream
+    t = F.col(ts_ms)
+    first_end = t - F.pmod(t, F.lit(step_ms)) + F.lit(step_ms)
+    period = t - F.pmod(t, F.lit(size_ms))
+    s = (s.withColumn("_P", period)
+         .withColumn("_we", F.explode(F.sequence(first_end, period + F.lit(size_ms), F.lit(step_ms))))
+         .withColumn("_wend", F.timestamp_millis(F.col("_we")))
+         .withWatermark("_wend", f"{(delay_ms + size_ms) // 1000} seconds"))
+    g = s.groupBy(*keys, "_P", "_wend").agg(*aggs)
+    names = [c for c in g.columns if c not in ("_P", "_wend", *keys)]
+    return g.select(*keys, F.timestamp_millis(F.col("_P")).alias("window_start"),
+                    F.col("_wend").alias("window_end"), *names)

@@ -254,3 +254,34 @@ def test_count_windows_as_keyed_state(spark, split_dir, odd):
     tumble = tumble.select("sensor_id", (F.col("row_no") / 5).cast("long").alias("group_no"), "vc_sum",
                            F.col("reading_id").alias("last_reading_id"))
     assert_same(tumble, sensors.SENSOR_COUNT_TUMBLE_SQL, odd)
+
+
+def test_cumulate_stream_settles_to_table_result(spark, split_dir, odd):
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+
+    from eventide.plans import sensors
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.joins import run_to_log
+    from eventide.streaming.windows import cumulate_aggregate_stream
+    from tests.oracle import duckdb_rows
+    # A made-up sentinel reading a day later moves the watermark past every real window.
+    first = f"{split_dir}/sensor_readings-0000.parquet"
+    t = pq.read_table(first).slice(0, 1).to_pylist()[0]
+    t.update(reading_id=-1, sensor_id="sentinel", vc=0, ts=1780387200000,
+             recv_ts=pd_ts("2026-06-02 08:00:00"))
+    pq.write_table(pa.Table.from_pylist([t], schema=pq.read_schema(first)),
+                   f"{split_dir}/sensor_readings-9999.parquet")
+    s = stream_table(spark, split_dir, "sensor_readings", 1).where(F.col("vc").isNotNull())
+    agg = cumulate_aggregate_stream(s, "ts", 2000, 10000, ["sensor_id"],
+                                    [F.sum(F.col("vc").cast("bigint")).alias("vc_sum"),
+                                     F.count(F.lit(1)).alias("readings")], delay_ms=3 * 3600 * 1000)
+    out = run_to_log(spark, agg, "cumulate_stream")
+    got = {(r.sensor_id, r.window_start, r.window_end): (r.vc_sum, r.readings)
+           for r in out.where(F.col("window_start").between("2026-06-01", "2026-06-02")).collect()}
+    sql = sensors.SENSOR_CUMULATE_SUM_SQL.replace(
+        "WHERE vc IS NOT NULL", "WHERE vc IS NOT NULL AND ts * 1000 <= epoch_us(recv_ts) + 3600000000")
+    _, want = duckdb_rows(sql, odd)
+    want = {(r[0], r[1], r[2]): (r[3], r[4]) for r in want
+            if "2026-06-01" <= str(r[1]) < "2026-06-02"}
+    assert got == want
