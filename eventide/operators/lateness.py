@@ -8,7 +8,9 @@ event time lies far ahead of their arrival time are *invalid*: they neither
 count nor move M.
 
 M is a running maximum over all keys in arrival order, so it is computed with
-the two-level scan over arrival-time blocks: no single task sees the stream.
+the two-level scan over arrival-time blocks of about 100,000 rows each: no
+single task sees more than a block of the stream (a stream under the busy
+threshold, 1,000,000 rows by default, is scanned in one task).
 Rows that share an arrival position are exact repeats; the scan lets them see
 each other, which cannot change a label because a row's own event time lies
 before its window end.
@@ -21,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import running, time_block
+from eventide.operators.scan import HotKeyBlocks, running
 
 ON_TIME, LATE, TOO_LATE, INVALID = "on_time", "late", "too_late", "invalid"
 
@@ -39,7 +41,7 @@ def label_lateness(df: DataFrame, order: Sequence[str], ts_ms: str = "ts",
     ts = F.col(ts_ms)
     valid = ts * F.lit(1000) <= F.unix_micros(F.col(arrival)) + F.lit(invalid_ahead_ms * 1000)
     d = df.withColumn("_valid", valid)
-    d = running(d, [], list(order), time_block(arrival, block_ms),
+    d = running(d, [], list(order), HotKeyBlocks(arrival, block_ms * 1000),
                 {"_m": ("max", F.when(F.col("_valid"), ts))}, peers=True)
     if initial_max is not None:
         d = d.withColumn("_m", F.greatest(F.col("_m"), F.lit(initial_max).cast("bigint")))
