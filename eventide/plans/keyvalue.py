@@ -108,6 +108,7 @@ def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
 
 
 def kv_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and expiry of every string key at the end of the log."""
     return string_values(spark, data_dir)
 
 

@@ -44,6 +44,7 @@ OUT = ["sensor_id", "window_start", "window_end", "vc_sum", "readings"]
 # --- time windows ----------------------------------------------------------------
 
 def sensor_tumble_sum(spark: SparkSession, data_dir: str, size="5 seconds") -> DataFrame:
+    """Level sum and reading count per sensor in 5 s tumbling event-time windows."""
     return windows.tumble(levels(spark, data_dir), "ts", size, KEY, sum_count()).select(*OUT)
 
 
@@ -62,6 +63,7 @@ GROUP BY sensor_id, ws
 
 def sensor_hop_sum(spark: SparkSession, data_dir: str, size="10 seconds",
                    slide="5 seconds") -> DataFrame:
+    """Level sum per sensor in 10 s event-time windows starting every 5 s."""
     return windows.hop(levels(spark, data_dir), "ts", size, slide, KEY, sum_count()).select(*OUT)
 
 
@@ -76,6 +78,7 @@ GROUP BY sensor_id, s
 
 
 def sensor_session_sum(spark: SparkSession, data_dir: str, gap="5 seconds") -> DataFrame:
+    """Level sum per sensor session; an event-time gap over 5 s starts a new session."""
     return windows.session(levels(spark, data_dir), "ts", gap, KEY, sum_count()).select(*OUT)
 
 
@@ -97,6 +100,7 @@ SENSOR_SESSION_SUM_SQL = _SESSION_SQL.format(t="ts", gap=5000, mul=1000)
 
 def sensor_cumulate_sum(spark: SparkSession, data_dir: str, step="2 seconds",
                         size="10 seconds") -> DataFrame:
+    """Level sums per sensor in windows that share a 10 s period start and grow by 2 s."""
     return windows.cumulate(levels(spark, data_dir), "ts", step, size, KEY, sum_count()).select(*OUT)
 
 
@@ -117,6 +121,7 @@ SENSOR_CUMULATE_SUM_SQL = _CUMULATE_SQL.format(
 # --- arrival (processing) time windows ---------------------------------------------
 
 def sensor_arrival_tumble(spark: SparkSession, data_dir: str, size="5 seconds") -> DataFrame:
+    """Level sum per sensor in 5 s tumbling windows of arrival time."""
     return windows.tumble(levels(spark, data_dir), "recv_ts", size, KEY, sum_count(),
                           kind="timestamp").select(*OUT)
 
@@ -134,6 +139,7 @@ GROUP BY sensor_id, ws
 
 def sensor_arrival_hop(spark: SparkSession, data_dir: str, size="10 seconds",
                        slide="5 seconds") -> DataFrame:
+    """Level sum per sensor in 10 s arrival-time windows starting every 5 s."""
     return windows.hop(levels(spark, data_dir), "recv_ts", size, slide, KEY, sum_count(),
                        kind="timestamp").select(*OUT)
 
@@ -151,6 +157,7 @@ GROUP BY sensor_id, s
 
 
 def sensor_arrival_session(spark: SparkSession, data_dir: str, gap="5 seconds") -> DataFrame:
+    """Level sum per sensor session of arrival time (gaps over 5 s split sessions)."""
     return windows.session(levels(spark, data_dir), "recv_ts", gap, KEY, sum_count(),
                            kind="timestamp").select(*OUT)
 
@@ -160,6 +167,7 @@ SENSOR_ARRIVAL_SESSION_SQL = _SESSION_SQL.format(t=_US, gap=5000000, mul=1)
 
 def sensor_arrival_cumulate(spark: SparkSession, data_dir: str, step="2 seconds",
                             size="10 seconds") -> DataFrame:
+    """Cumulative level sums per sensor over arrival time, growing by 2 s up to 10 s."""
     return windows.cumulate(levels(spark, data_dir), "recv_ts", step, size, KEY, sum_count(),
                             kind="timestamp").select(*OUT)
 
@@ -358,6 +366,7 @@ SELECT reading_id, sensor_id, vc, prev_vc, coalesce(vc > 10 AND prev_vc > 10, fa
 
 
 def sensor_running_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each reading, the ascending distinct levels its sensor has reported so far."""
     d = stateful.running_distinct(levels(spark, data_dir), KEY, ARRIVAL, arrival_block(), "vc")
     return d.select("reading_id", "sensor_id", "levels")
 
@@ -371,6 +380,7 @@ FROM sensor_readings WHERE vc IS NOT NULL
 
 
 def sensor_running_top3(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """After each reading, its sensor's three highest levels so far, duplicates kept."""
     d = stateful.running_top_k(levels(spark, data_dir), KEY, ARRIVAL, arrival_block(), "vc",
                                k=k, out="top3")
     return d.select("reading_id", "sensor_id", "top3")

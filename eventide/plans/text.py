@@ -29,6 +29,7 @@ def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def word_count_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each token over all text lines (single-space split, case kept)."""
     return word_count(read_table(spark, data_dir, "text_lines"))
 
 
