@@ -105,3 +105,35 @@ def count_window_step(value: str, n: int, slide: int, full_only: bool, row_id: s
         res = pd.DataFrame(out, columns=["row_no", row_id, "vc_sum"])
         return res, {"pos": pos, "last": last}
     return step
+
+
+def ttl_sum_step(value: str, ts: str, ttl_ms: int, out: str, carry: Sequence[str]) -> Step:
+    """Running sum that restarts when a row's time is ttl_ms or more after the previous row's."""
+    def step(rows: pd.DataFrame, state: dict | None):
+        total = (state or {}).get("sum", 0)
+        last = (state or {}).get("last_ts")
+        sums = []
+        for v, t in zip(rows[value].astype("int64").tolist(), rows[ts].astype("int64").tolist()):
+            if last is None or t >= last + ttl_ms:
+                total = 0
+            total += v
+            last = t
+            sums.append(total)
+        res = rows[list(carry)].copy()
+        res[out] = sums
+        return res, {"sum": total, "last_ts": last}
+    return step
+
+
+def distinct_step(value: str, out: str, carry: Sequence[str]) -> Step:
+    """Ascending distinct values so far, kept as a set in state."""
+    def step(rows: pd.DataFrame, state: dict | None):
+        seen = set((state or {}).get("seen", []))
+        trace = []
+        for v in rows[value].astype("int64").tolist():
+            seen.add(v)
+            trace.append(sorted(seen))
+        res = rows[list(carry)].copy()
+        res[out] = trace
+        return res, {"seen": sorted(seen)}
+    return step

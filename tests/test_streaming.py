@@ -285,3 +285,15 @@ def test_cumulate_stream_settles_to_table_result(spark, split_dir, odd):
     want = {(r[0], r[1], r[2]): (r[3], r[4]) for r in want
             if "2026-06-01" <= str(r[1]) < "2026-06-02"}
     assert got == want
+
+
+def test_ttl_and_distinct_state_streams(spark, split_dir, odd):
+    from eventide.plans import sensors
+    from eventide.streaming import state
+    df = _run_state_stream(spark, split_dir,
+                           state.ttl_sum_step("vc", "ts", 5000, "running_sum", ["reading_id", "sensor_id", "ts", "vc"]),
+                           "reading_id long, sensor_id string, ts long, vc int, running_sum long", "state_ttl")
+    assert_same(df, sensors.SENSOR_SUM_WITH_TTL_SQL, odd)
+    df = _run_state_stream(spark, split_dir, state.distinct_step("vc", "levels", ["reading_id", "sensor_id"]),
+                           "reading_id long, sensor_id string, levels array<int>", "state_distinct")
+    assert_same(df, sensors.SENSOR_RUNNING_DISTINCT_SQL, odd)
