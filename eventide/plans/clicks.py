@@ -348,7 +348,7 @@ def url_view_count_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_
                           delay_ms: int = 2_000) -> DataFrame:
     """Settled result of the streaming URL count: rows arriving after their window closed are dropped.
 
-    The row-exact table form of the streaming job in eventide.streaming.clicks.
+    The row-exact table form of the streaming job eventide.streaming.jobs.run_url_view_count.
     """
     d = clicks(spark, data_dir).select("click_id", "recv_ts", "ts", "url")
     lab = lateness.label_lateness(d, ARRIVAL, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=0)

@@ -58,6 +58,11 @@ FROM d GROUP BY key
 
 # --- strings ---------------------------------------------------------------------------
 
+def _expiry():
+    """Expiry time of the last unconditional write `_w` when it was a SETEX."""
+    return F.when(F.col("_w.op") == "SETEX", F.col("_w.ts") + F.make_dt_interval(secs=F.col("_w.ttl_s")))
+
+
 def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """(key, value, expires_at) of every cfg: key at `as_of`.
 
@@ -75,9 +80,7 @@ def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     w = keyed.last_per(c, ["key"], uncond, ["op", "value", "ts", "ttl_s"], "_w")
     keys = c.select("key").distinct()
     c = c.join(w, "key", "left").where(F.col("_w").isNull() | (F.col("seq") > F.col("_w.seq")))
-    expiry = F.when(F.col("_w.op") == "SETEX",
-                    F.col("_w.ts") + F.make_dt_interval(secs=F.col("_w.ttl_s")))
-    c = c.withColumn("_exp", expiry)
+    c = c.withColumn("_exp", _expiry())
     edit = op.isin("APPEND", "SETNX") & has_val
     c = c.where(edit)
     # Phase 2: the key is absent (no W, W is DEL, or W has expired at the command's time).
@@ -95,8 +98,7 @@ def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
                                keyed.concat_in_order("seq", "_a2").alias("_app2"),
                                F.first("_c", ignorenulls=True).alias("_c"))
     s = keys.join(w, "key", "left").join(agg, "key", "left")
-    exp = F.when(F.col("_w.op") == "SETEX",
-                 F.col("_w.ts") + F.make_dt_interval(secs=F.col("_w.ttl_s")))
+    exp = _expiry()
     app1 = F.coalesce(F.col("_app1"), F.lit(""))
     app2 = F.coalesce(F.col("_app2"), F.lit(""))
     created = F.col("_c").isNotNull()
