@@ -21,7 +21,9 @@ from eventide.functions.text import INTEGER
 from eventide.operators.scan import BLK, HotKeyBlocks, running, with_block
 from eventide.session import cut_lineage
 
-SEQ_BLOCK = 1 << 16
+# Finest block width in seq positions; busy keys get blocks of about
+# eventide.scan.blockRows commands.
+SEQ_BLOCK = 1
 
 
 def commands(log: DataFrame, prefix: str) -> DataFrame:

@@ -14,7 +14,8 @@ from eventide.functions.text import split_tokens
 from eventide.operators import scan
 from eventide.sources.tables import read_table
 
-LINE_BLOCK = 1024
+# Finest block width in line ids (a line is never split between blocks).
+LINE_BLOCK = 1
 
 
 def tokens(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -28,9 +28,11 @@ def spark():
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "spark.driver.memory": "8g",
-               # Treat keys with more than 300 rows as busy, so that the test tables
-               # exercise both the split (busy) and the single-block paths of the scans.
-               "eventide.scan.hotRows": "300",
+               # Treat keys with more than 100 rows as busy and cut them into blocks of
+               # about 50 rows, so that the small test tables exercise the split path
+               # with many blocks per key as well as the single-block path.
+               "eventide.scan.hotRows": "100",
+               "eventide.scan.blockRows": "50",
                "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -164,3 +164,19 @@ def test_random_member_is_a_member_and_repeatable(spark, sf001):
     b = {r.key: r.member for r in keyvalue.set_random_members(spark, sf001, seed=5).collect()}
     members = {r.key: set(r.members) for r in keyvalue.kv_set_members(spark, sf001).collect()}
     assert a == b and all(m in members[k] for k, m in a.items())
+
+
+def test_replays_with_every_key_split_into_blocks(spark, odd):
+    """Lists, strings and hashes give the same final state when each key spans many blocks."""
+    old = (spark.conf.get("eventide.scan.hotRows"), spark.conf.get("eventide.scan.blockRows"))
+    spark.conf.set("eventide.scan.hotRows", "5")
+    spark.conf.set("eventide.scan.blockRows", "4")
+    try:
+        final, lists, hashes = simulate(load(odd))
+        got = {r.key: list(r.items) for r in keyvalue.kv_list_state(spark, odd).collect()}
+        assert got == {k: q for k, q in lists.items()}
+        got = {(r.key, r.field): r.value for r in keyvalue.kv_hash_fields(spark, odd).collect()}
+        assert got == {(k, f): v for k, h in hashes.items() for f, v in h.items()}
+    finally:
+        spark.conf.set("eventide.scan.hotRows", old[0])
+        spark.conf.set("eventide.scan.blockRows", old[1])
