@@ -125,11 +125,12 @@ class HotKeyBlocks:
         stats = (df.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"),
                                        F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > hot_rows))
-        hot = cut_lineage(stats.select(*keys, "_lo", self._width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows)
-                                       .alias("_w")))
+        hot = stats.select(*keys, "_lo", self._width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows)
+                           .alias("_w"))
         self.split = bool(hot.limit(1).count())
         if not self.split:
             return df.withColumn(BLK, F.lit(0).cast("bigint"))
+        hot = cut_lineage(hot)
         d = df.join(F.broadcast(hot), on=keys, how="left")
         blk = F.when(F.col("_w").isNotNull(),
                      F.floor((pos - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0))
