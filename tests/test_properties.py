@@ -40,3 +40,33 @@ def test_routes_partition_the_input(spark, users):
     assert sum(counts.values()) == len(users)
     assert counts.get("qa", 0) == users.count("qa_bot")
     assert counts.get("crawler", 0) == users.count("crawler_7")
+
+
+rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 50), st.integers(-5, 30)),
+                         min_size=1, max_size=60)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows_strategy, st.integers(1, 6))
+def test_block_scan_equals_sequential_fold(spark, rows, block_rows):
+    """Running sum, max and lag from the block scan equal a plain sequential fold per key."""
+    from eventide.operators.scan import HotKeyBlocks, lag_in_order, running
+    data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k string, t long, v long")
+    blocks = HotKeyBlocks("t", 1, hot_rows=2, timestamp=False, block_rows=block_rows)
+    out = running(df, ["k"], ["t", "id"], blocks, {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))})
+    got = {r.id: (r.s, r.m) for r in out.collect()}
+    lag = lag_in_order(df, ["k"], ["t", "id"], HotKeyBlocks("t", 1, hot_rows=2, timestamp=False,
+                                                             block_rows=block_rows), 2, {"v": "p"})
+    got_lag = {r.id: r.p for r in lag.collect()}
+    want, want_lag = {}, {}
+    for key in {k for _, k, _, _ in data}:
+        seq = sorted([d for d in data if d[1] == key], key=lambda d: (d[2], d[0]))
+        total, best = 0, None
+        for j, (i, _k, _t, v) in enumerate(seq):
+            total += v
+            best = v if best is None else max(best, v)
+            want[i] = (total, best)
+            want_lag[i] = seq[j - 2][3] if j >= 2 else None
+    assert got == want
+    assert got_lag == want_lag
