@@ -70,3 +70,28 @@ def test_block_scan_equals_sequential_fold(spark, rows, block_rows):
             want_lag[i] = seq[j - 2][3] if j >= 2 else None
     assert got == want
     assert got_lag == want_lag
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 40)), min_size=1, max_size=40),
+       st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 40),
+                          st.one_of(st.none(), st.sampled_from(["n", "e", "w"]))), max_size=25))
+def test_as_of_join_equals_brute_force(spark, facts, versions):
+    """Newest non-null version at or before each fact, ties broken by the greater update id."""
+    from eventide.operators.joins import as_of_join
+    f = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(facts)], "fid long, sid string, ts long")
+    v = spark.createDataFrame([(u, k, t, n) for u, (k, t, n) in enumerate(versions)],
+                              "uid long, sid string, ts long, name string")
+    old = (spark.conf.get("eventide.scan.hotRows"), spark.conf.get("eventide.scan.blockRows"))
+    spark.conf.set("eventide.scan.hotRows", "3")
+    spark.conf.set("eventide.scan.blockRows", "2")
+    try:
+        got = {r.fid: r.name for r in as_of_join(f, v, ["sid"], "ts", ["uid"], "name", "name").collect()}
+    finally:
+        spark.conf.set("eventide.scan.hotRows", old[0])
+        spark.conf.set("eventide.scan.blockRows", old[1])
+    want = {}
+    for i, (k, t) in enumerate(facts):
+        cands = [(vt, u, n) for u, (vk, vt, n) in enumerate(versions) if vk == k and vt <= t and n is not None]
+        want[i] = max(cands)[2] if cands else None
+    assert got == want
