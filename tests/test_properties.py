@@ -95,3 +95,20 @@ def test_as_of_join_equals_brute_force(spark, facts, versions):
         cands = [(vt, u, n) for u, (vk, vt, n) in enumerate(versions) if vk == k and vt <= t and n is not None]
         want[i] = max(cands)[2] if cands else None
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["o1", "o2"]), st.one_of(st.none(), st.integers(-50, 50))), max_size=15),
+       st.lists(st.tuples(st.sampled_from(["o1", "o2", "o3"]), st.one_of(st.none(), st.integers(-50, 50))),
+                max_size=15),
+       st.integers(-20, 10), st.integers(0, 20))
+def test_band_join_equals_brute_force(spark, left, right, lower, width):
+    """Bucketed band join returns exactly the pairs with lower <= r - l <= upper."""
+    from eventide.operators.joins import band_join
+    upper = lower + width
+    lf = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(left)], "li long, k string, lt long")
+    rf = spark.createDataFrame([(j, k, t) for j, (k, t) in enumerate(right)], "rj long, k string, rt long")
+    got = sorted((r.li, r.rj) for r in band_join(lf, rf, ["k"], "lt", "rt", lower, upper).collect())
+    want = sorted((i, j) for i, (lk, lt) in enumerate(left) for j, (rk, rt) in enumerate(right)
+                  if lk == rk and lt is not None and rt is not None and lower <= rt - lt <= upper)
+    assert got == want
