@@ -112,3 +112,40 @@ def test_band_join_equals_brute_force(spark, left, right, lower, width):
     want = sorted((i, j) for i, (lk, lt) in enumerate(left) for j, (rk, rt) in enumerate(right)
                   if lk == rk and lt is not None and rt is not None and lower <= rt - lt <= upper)
     assert got == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["u", "v"]), st.integers(0, 60)), min_size=1, max_size=40),
+       st.integers(0, 10))
+def test_sessions_and_frame_extrema_equal_brute_force(spark, rows, gap):
+    """Sessions (gap in ms) and trailing 5 ms frame max/min equal direct computations."""
+    from eventide.operators.scan import trailing_range_extrema
+    from eventide.operators.windows import session
+    data = [(i, k, t, (t * 7) % 13) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k string, t long, v long")
+    old = (spark.conf.get("eventide.scan.hotRows"), spark.conf.get("eventide.scan.blockRows"))
+    spark.conf.set("eventide.scan.hotRows", "3")
+    spark.conf.set("eventide.scan.blockRows", "2")
+    try:
+        s = session(df, "t", gap, ["k"], {"n": ("count", F.lit(1))}, block_ms=1)
+        got = sorted((r.k, int(r.window_start.timestamp() * 1000), int(r.window_end.timestamp() * 1000), r.n)
+                     for r in s.collect())
+        ext = {r.id: (r.max_value, r.min_value)
+               for r in trailing_range_extrema(df, ["k"], "t", 5, "v", "id").collect()}
+    finally:
+        spark.conf.set("eventide.scan.hotRows", old[0])
+        spark.conf.set("eventide.scan.blockRows", old[1])
+    want = []
+    for key in sorted({k for _, k, _, _ in data}):
+        ts = sorted(t for _, k, t, _ in data if k == key)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last > gap:
+                want.append((key, start, last + gap, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((key, start, last + gap, n))
+    assert got == sorted(want)
+    for i, k, t, _v in data:
+        frame = [v for _, k2, t2, v in data if k2 == k and t - 5 <= t2 <= t]
+        assert ext[i] == (max(frame), min(frame))
