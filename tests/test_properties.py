@@ -149,3 +149,35 @@ def test_sessions_and_frame_extrema_equal_brute_force(spark, rows, gap):
     for i, k, t, _v in data:
         frame = [v for _, k2, t2, v in data if k2 == k and t - 5 <= t2 <= t]
         assert ext[i] == (max(frame), min(frame))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(0, 30_000), min_size=1, max_size=40))
+def test_late_labels_equal_brute_force(spark, times):
+    """Labels against the greatest earlier event time, rows arriving one per second."""
+    import datetime as dt
+
+    from eventide.operators.lateness import label_lateness
+    base = dt.datetime(2026, 6, 1, 9, 0, tzinfo=dt.timezone.utc)
+    data = [(i, t, base + dt.timedelta(seconds=i)) for i, t in enumerate(times)]
+    df = spark.createDataFrame(data, "click_id long, ts long, recv_ts timestamp")
+    old = (spark.conf.get("eventide.scan.hotRows"), spark.conf.get("eventide.scan.blockRows"))
+    spark.conf.set("eventide.scan.hotRows", "3")
+    spark.conf.set("eventide.scan.blockRows", "2")
+    try:
+        got = {r.click_id: r.label for r in label_lateness(
+            df, ["recv_ts", "click_id"], size_ms=10_000, delay_ms=2_000, lateness_ms=5_000).collect()}
+    finally:
+        spark.conf.set("eventide.scan.hotRows", old[0])
+        spark.conf.set("eventide.scan.blockRows", old[1])
+    want, m = {}, None
+    for i, t in enumerate(times):
+        end = t - t % 10_000 + 10_000
+        if m is None or m - 2_000 < end:
+            want[i] = "on_time"
+        elif m - 2_000 >= end + 5_000:
+            want[i] = "too_late"
+        else:
+            want[i] = "late"
+        m = t if m is None else max(m, t)
+    assert got == want
