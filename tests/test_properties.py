@@ -181,3 +181,33 @@ def test_late_labels_equal_brute_force(spark, times):
             want[i] = "late"
         m = t if m is None else max(m, t)
     assert got == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-30_000, 30_000), st.integers(0, 9)),
+                min_size=1, max_size=30))
+def test_hop_and_cumulate_equal_brute_force(spark, rows):
+    """Hopping (10 s every 4 s) and cumulative (2 s steps to 10 s) sums equal direct window checks."""
+    from eventide.operators.windows import cumulate, hop
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    agg = {"s": ("sum", F.col("v"))}
+
+    def ms(x):
+        return int(x.timestamp() * 1000)
+
+    got = {(r.k, ms(r.window_start)): r.s for r in hop(df, "t", 10_000, 4_000, ["k"], agg).collect()}
+    want = {}
+    for k, t, v in rows:
+        for start in range(t - t % 4000 - 12_000, t + 1, 4000):
+            if start <= t < start + 10_000:
+                want[(k, start)] = want.get((k, start), 0) + v
+    assert got == want
+    got = {(r.k, ms(r.window_start), ms(r.window_end)): r.s
+           for r in cumulate(df, "t", 2_000, 10_000, ["k"], agg).collect()}
+    want = {}
+    for k, t, v in rows:
+        p = t - t % 10_000
+        for end in range(p + 2_000, p + 10_001, 2_000):
+            if t < end:
+                want[(k, p, end)] = want.get((k, p, end), 0) + v
+    assert got == want
