@@ -83,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 EVENT_TABLES = tuple(SCHEMAS)
+FILES_PER_BATCH = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -106,11 +107,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's folder as an unbounded stream of newly arriving files."""
+    """Read a table as an unbounded stream of newly arriving files.
+
+    The table may be one file, several ("<table>-0001.parquet", ...) or a
+    folder of part files. A micro-batch takes FILES_PER_BATCH files at most
+    unless told otherwise, so batches stay bounded however large the table is.
+    """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A file source watches a folder; the table's files are picked out of it
-    # by name ("<table>.parquet", "<table>-0001.parquet", ...).
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
