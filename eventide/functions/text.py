@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 (controls, tab, space) count as padding.
 _PAD = "[\\x00-\\x20]"
-INTEGER = "^[+-]?[0-9]+$"
+INTEGER = "^[+-]?[0-9]+\\z"
 
 
 def strip_ctl(c: Column) -> Column:
     """Remove U+0000..U+0020 from both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(c, f"^{_PAD}+|{_PAD}+$", "")
+    return F.regexp_replace(c, f"^{_PAD}+|{_PAD}+\\z", "")
 
 
 def parse_int(c: Column, type_name: str = "int") -> Column:
@@ -31,7 +31,7 @@ def split_tokens(line: Column, sep: str = " ") -> Column:
     separators gives none, and empty tokens between separators are kept.
     """
     esc = _regex_escape(sep)
-    trimmed = F.regexp_replace(line, f"{esc}+$", "")
+    trimmed = F.regexp_replace(line, f"{esc}+\\z", "")
     return (F.when(line == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, esc, -1)))

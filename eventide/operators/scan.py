@@ -41,7 +41,7 @@ _ACROSS = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 def _combine(op: str, local: Column, offset: Column) -> Column:
     if op in ("sum", "count"):
-        return local + F.coalesce(offset, F.lit(0))
+        return F.coalesce(local + offset, local, offset)
     if op == "max":
         return F.greatest(local, offset)
     return F.least(local, offset)

@@ -399,8 +399,12 @@ FROM click_log
 
 
 def click_topic_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed messages: user as key bytes, URL as value bytes, in arrival order per key."""
+    """Keyed messages: user as key bytes, URL as value bytes, in arrival order per key.
+
+    A key's messages share a partition, as in a keyed topic; those without a key are spread.
+    """
     return (clicks(spark, data_dir)
+            .repartition(F.coalesce("user_name", F.concat(F.lit("\0"), F.col("click_id").cast("string"))))
             .select(F.encode("user_name", "UTF-8").alias("key"),
                     F.encode("url", "UTF-8").alias("value"),
                     "recv_ts", "click_id")

@@ -119,7 +119,7 @@ def kv_text_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     v = string_values(spark, data_dir).where(F.col("value").isNotNull())
     raw = F.encode("value", "UTF-8")
     return v.select("key", F.octet_length("value").cast("bigint").alias("strlen"),
-                    F.decode(F.substring(raw, 1, 4), "UTF-8").alias("head"))
+                    F.substring(raw, 1, 4).cast("string").alias("head"))
 
 
 def kv_first_write(spark: SparkSession, data_dir: str) -> DataFrame:
