@@ -33,7 +33,7 @@ from eventide.session import job_folder
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("n", "<u4")])
 #: Words whose ids a worker remembers; when full it starts afresh.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_500_000
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -55,31 +55,49 @@ class WordEncoder:
     """Ids of whole texts, each distinct word encoded once.
 
     Byte-level BPE never merges across the start of a word that follows a
-    single space, so such words can be encoded alone. Texts with two white
-    space characters in a row are encoded whole.
+    single space. Such words can be encoded apart from their text, many in one
+    call; the byte lengths of the ids tell where each word ends. Texts with two
+    white space characters in a row are encoded whole.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
         self.tokenizer, self.dtype, self.words = load_tokenizer(tokenizer), dtype, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)  # a character stands for a byte
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _add(self, new: list[str]) -> None:
+        """Keep the ids of words, encoded with the space before them."""
+        for k in range(0, len(new), 5000):
+            words = new[k: k + 5000]
+            ids = self._ids(" " + " ".join(words))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
+            size, data = ids.itemsize, ids.tobytes()
+            cuts = [0, *(ends * size).tolist()]
+            self.words.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        words = self.words
-        for text in texts:
-            parts = text.split(" ")
-            if "" in parts or any(p[0].isspace() or p[-1].isspace() for p in parts):
-                yield self._encode([text])[0]
-                continue
-            parts[1:] = [" " + p for p in parts[1:]]
-            new = list({p for p in parts if p not in words})
-            if new:
-                if len(words) > WORDS_KEPT:
-                    words.clear()
-                    new = list(set(parts))
-                words.update(zip(new, self._encode(new), strict=True))
-            yield b"".join([words[p] for p in parts])
+        for a in range(0, len(texts), 100):
+            split = [t.split(" ") for t in texts[a: a + 100]]
+            apart = [not ("" in parts or any(p[0].isspace() or p[-1].isspace() for p in parts)) for parts in split]
+            new = {w for parts, fine in zip(split, apart, strict=True) if fine for w in parts[1:]} - self.words.keys()
+            if len(self.words) + len(new) > WORDS_KEPT:
+                self.words = {}
+                new = {w for parts, fine in zip(split, apart, strict=True) if fine for w in parts[1:]}
+            self._add(list(new))
+            words = self.words
+            for text, parts, fine in zip(texts[a: a + 100], split, apart, strict=True):
+                yield self._ids(parts[0]).tobytes() + b"".join([words[w] for w in parts[1:]]) if fine else self._ids(text).tobytes()
+
+
+@cache
+def word_encoder(tokenizer: str, dtype: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(tokenizer, dtype)
 
 
 def _key_hashes(keys: list[str]) -> np.ndarray:
@@ -155,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     and 40 bytes per document of a shard.
     """
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode, end = WordEncoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+        encode, end = word_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         store, path = open_folder(folder)
         store.create_dir(path)
         name = f"{path}/{uuid.uuid4().hex}"
