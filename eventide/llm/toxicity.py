@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventide.llm.common import free_name, stored
 
 #: Labelled documents learned from, chosen by a hash of doc_id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Words known to the models: the most frequent ones found in at least so many training texts, or one in a thousand.
 VOCABULARY, MIN_TEXTS = 65_536, 5
 FOLDS = 3
