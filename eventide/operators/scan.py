@@ -69,20 +69,21 @@ HOT_ROWS_CONF = "eventide.scan.hotRows"
 BLOCK_ROWS_CONF = "eventide.scan.blockRows"
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_BLOCK_ROWS = 100_000
+MAX_BLOCKS = 256
 
 
 class HotKeyBlocks:
     """Blocks that split only busy keys, sized by the key's own row count.
 
     Keys with more than `hot_rows` rows are cut into blocks of about
-    `block_rows` rows: the key's span of the order column divided into
-    n / block_rows equal ranges, never finer than `grain` order units (e.g.
-    10 ms of arrival time). Every other key is one block, so its rows are
-    scanned in a single task and the block table has one row for it. Busy
-    keys and their spans come from one map-side combined aggregate per key;
-    at most total_rows / hot_rows keys can be busy, which bounds the
-    broadcast list. Blocks are ranges of the order, so they are monotone in
-    it as the scans require.
+    `block_rows` rows at approximate percentiles of the order column, so a few
+    junk values far away don't matter. A key gets MAX_BLOCKS blocks at most,
+    which keeps finding a row's block cheap; the blocks of still larger keys
+    grow. Every other key is one block, so its rows are scanned in a single
+    task and the block table has one row for it. At most total_rows / hot_rows
+    keys can be busy, which bounds the broadcast list. Blocks are ranges of
+    the order, so they are monotone in it as the scans require. A stream
+    without keys is cut into equal ranges of at least `grain` order units.
 
     `order` is the first order column: a timestamp (micros are used) or an
     integral column. Thresholds default to the session settings
@@ -105,11 +106,6 @@ class HotKeyBlocks:
         rows = self.block_rows or int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
         return hot, max(1, rows)
 
-    def _width(self, lo: Column, hi: Column, n: Column, rows: int) -> Column:
-        pieces = F.ceil(n / F.lit(rows))
-        return F.greatest(F.lit(self.grain).cast("bigint"),
-                          F.ceil((hi - lo + F.lit(1)) / pieces).cast("bigint"))
-
     def apply(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         keys = list(keys)
         hot_rows, rows = self._limits(df.sparkSession)
@@ -122,19 +118,18 @@ class HotKeyBlocks:
                 return df.withColumn(BLK, F.lit(0).cast("bigint"))
             width = max(self.grain, -(-(hi - lo + 1) // -(-n // rows)))
             return df.withColumn(BLK, F.floor((pos - F.lit(lo)) / F.lit(width)).cast("bigint"))
-        stats = (df.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"),
-                                       F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > hot_rows))
-        hot = stats.select(*keys, "_lo", self._width(F.col("_lo"), F.col("_hi"), F.col("_n"), rows)
-                           .alias("_w"))
-        self.split = bool(hot.limit(1).count())
+        hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+        most = hot.agg(F.max("_n")).first()[0]
+        self.split = bool(most)
         if not self.split:
             return df.withColumn(BLK, F.lit(0).cast("bigint"))
-        hot = cut_lineage(hot)
-        d = df.join(F.broadcast(hot), on=keys, how="left")
-        blk = F.when(F.col("_w").isNotNull(),
-                     F.floor((pos - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0))
-        return d.withColumn(BLK, blk.cast("bigint")).drop("_lo", "_w")
+        pieces = min(MAX_BLOCKS, -(-most // rows))
+        shares = F.array(*[F.lit(i / pieces) for i in range(1, max(2, pieces))])
+        cuts = cut_lineage(df.join(F.broadcast(hot.drop("_n")), on=keys, how="left_semi").groupBy(*keys)
+                           .agg(F.array_distinct(F.percentile_approx(pos, shares, F.lit(20 * MAX_BLOCKS))).alias("_cuts")))
+        d = df.join(F.broadcast(cuts), on=keys, how="left")
+        blk = F.coalesce(F.size(F.filter("_cuts", lambda c: c < pos)), F.lit(0))
+        return d.withColumn(BLK, F.greatest(blk, F.lit(0)).cast("bigint")).drop("_cuts")
 
 
 def _was_split(block: Column | HotKeyBlocks) -> bool:

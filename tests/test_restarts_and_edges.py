@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import parse_int, split_tokens
 from eventide.operators.joins import band_join
-from eventide.operators.scan import _combine
+from eventide.operators.scan import HotKeyBlocks, _combine
 from eventide.plans import connectors, keyvalue
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming import jobs
@@ -81,3 +81,11 @@ def test_head_of_a_split_character(spark, monkeypatch):
     monkeypatch.setattr(keyvalue, "string_values", lambda *a: values)
     got = keyvalue.kv_text_ops(spark, "").select("strlen", F.hex(F.col("head").cast("binary"))).first()
     assert tuple(got) == (5, "616263C3")
+
+
+def test_junk_times_leave_blocks_even(spark):
+    """Most rows within seconds, a few at 0 and in the year 2100."""
+    rows = spark.createDataFrame([("a", 10**12 + i) for i in range(5000)] + [("a", 0), ("a", 4 * 10**12), ("b", 1), (None, 2)], "k string, t long")
+    sizes = HotKeyBlocks("t", 1, hot_rows=1000, timestamp=False, block_rows=100).apply(rows, ["k"]).groupBy("k", "_blk").count().collect()
+    assert max(r["count"] for r in sizes) <= 200
+    assert len([r for r in sizes if r.k != "a"]) == 2
