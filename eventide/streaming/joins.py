@@ -63,14 +63,19 @@ def run_to_log(spark: SparkSession, stream: DataFrame, name: str,
 
 
 def order_detail_interval_join_stream(spark: SparkSession, data_dir: str, bound_ms: int = 2000,
-                                      max_files: int | None = None) -> DataFrame:
-    """Orders and details as two streams, joined within bound_ms of event time."""
+                                      max_files: int | None = None, workdir: str | None = None,
+                                      order_delay: str = "2 hours", detail_delay: str = "2 hours") -> DataFrame:
+    """Orders and details as two streams, joined within bound_ms of event time.
+
+    Rows may come as late as their side's delay; older ones are forgotten. Pass
+    the same `workdir` to go on after a restart.
+    """
     orders = stream_table(spark, data_dir, "shop_orders", max_files).select(
         "order_id", "user_name", F.col("ts").alias("order_ts"))
     details = stream_table(spark, data_dir, "order_details", max_files).select(
         "order_id", "detail_id", "sku_name", "qty", F.col("ts").alias("detail_ts"))
-    j = interval_join_stream(orders, details, ["order_id"], "order_ts", "detail_ts", -bound_ms, bound_ms)
-    return run_to_log(spark, j, "order_detail_interval_join_stream", columns=PAIR_COLUMNS)
+    j = interval_join_stream(orders, details, ["order_id"], "order_ts", "detail_ts", -bound_ms, bound_ms, order_delay, detail_delay)
+    return run_to_log(spark, j, "order_detail_interval_join_stream", workdir, columns=PAIR_COLUMNS)
 
 
 def order_detail_join_ttl_stream(spark: SparkSession, data_dir: str, ttl_ms: int = 10_000,
