@@ -14,6 +14,7 @@ uint32 bits and the packed bits, then the slots.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from bisect import bisect_right
@@ -34,6 +35,8 @@ from eventide.session import job_folder
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("n", "<u4")])
 #: Words whose ids a worker remembers; when full it starts afresh.
 WORDS_KEPT = 1_500_000
+#: A space next to other white space.
+_WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s\s))")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -83,15 +86,15 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         for a in range(0, len(texts), 100):
             split = [t.split(" ") for t in texts[a: a + 100]]
-            apart = [not ("" in parts or any(p[0].isspace() or p[-1].isspace() for p in parts)) for parts in split]
-            new = {w for parts, fine in zip(split, apart, strict=True) if fine for w in parts[1:]} - self.words.keys()
+            apart = [not (t == "" or t[0].isspace() or t[-1].isspace() or _WIDE_SPACE.search(t)) for t in texts[a: a + 100]]
+            used = set().union(*[parts[1:] for parts, fine in zip(split, apart, strict=True) if fine])
+            new = used.difference(self.words)
             if len(self.words) + len(new) > WORDS_KEPT:
-                self.words = {}
-                new = {w for parts, fine in zip(split, apart, strict=True) if fine for w in parts[1:]}
+                self.words, new = {}, used
             self._add(list(new))
             words = self.words
             for text, parts, fine in zip(texts[a: a + 100], split, apart, strict=True):
-                yield self._ids(parts[0]).tobytes() + b"".join([words[w] for w in parts[1:]]) if fine else self._ids(text).tobytes()
+                yield self._ids(parts[0]).tobytes() + b"".join(map(words.__getitem__, parts[1:])) if fine else self._ids(text).tobytes()
 
 
 @cache
