@@ -76,7 +76,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in found.split("."))
     if kind == "iban":
         return mod97(found)
     if kind == "national_id":
