@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness, ranking, routing, windows
+from eventide.sinks.outputs import delivered
 from eventide.sources.tables import read_table
 
 CLICK_COLUMNS = ["click_id", "user_name", "url", "ts", "recv_ts"]
@@ -43,9 +44,9 @@ ROUTES = (("crawler_7", "crawler"), ("qa_bot", "qa"), ("ops_monitor", "ops"))
 
 
 def click_user_routing(spark: SparkSession, data_dir: str, routes=ROUTES) -> DataFrame:
-    """Route clicks of named users to side outputs; all others go to 'main'."""
+    """Deliver clicks of named users to side outputs, all others to 'main'; returns them with their route."""
     rules = [(F.col("user_name") == F.lit(u), r) for u, r in routes]
-    return routing.route(clicks(spark, data_dir), rules, default="main")
+    return delivered(routing.route(clicks(spark, data_dir), rules, default="main"), "route", "click_user_routing")
 
 
 CLICK_USER_ROUTING_SQL = """
@@ -75,9 +76,8 @@ HOUR_US = 3_600_000_000
 
 def bad_time(ts_ms, recv_ts) -> F.Column:
     """Event time more than a day before or an hour after arrival."""
-    t = F.col(ts_ms) * F.lit(1000)
     r = F.unix_micros(F.col(recv_ts))
-    return (t < r - F.lit(DAY_US)) | (t > r + F.lit(HOUR_US))
+    return (F.col(ts_ms) < (r - F.lit(DAY_US)) / 1000) | (F.col(ts_ms) > (r + F.lit(HOUR_US)) / 1000)
 
 
 def with_status(df: DataFrame, checks: list[tuple[F.Column, str]]) -> DataFrame:
@@ -99,9 +99,9 @@ def validate_clicks(df: DataFrame) -> DataFrame:
 
 
 def click_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted or rejected with a reason, one row per click."""
-    return validate_clicks(clicks(spark, data_dir)).select(
-        "click_id", "recv_ts", "status", "reason")
+    """Accepted or rejected with a reason, one row per click; whole clicks go to a clean and a quarantine output."""
+    checked = delivered(validate_clicks(clicks(spark, data_dir)), "status", "click_validation")
+    return checked.select("click_id", "recv_ts", "status", "reason")
 
 
 CLICK_VALIDATION_SQL = """
@@ -297,11 +297,11 @@ ARRIVAL = ["recv_ts", "click_id"]
 
 def late_click_labels(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
                       delay_ms: int = 2_000, lateness_ms: int = 60_000) -> DataFrame:
-    """on_time / late / too_late / invalid per click against the arrival-order watermark."""
+    """on_time / late / too_late / invalid per click against the arrival-order watermark, each delivered apart."""
     d = clicks(spark, data_dir).select("click_id", "recv_ts", "ts")
     out = lateness.label_lateness(d, ARRIVAL, size_ms=size_ms, delay_ms=delay_ms,
                                   lateness_ms=lateness_ms)
-    return out.select("click_id", "recv_ts", "ts", "window_end", "label")
+    return delivered(out.select("click_id", "recv_ts", "ts", "window_end", "label"), "label", "late_click_labels")
 
 
 _LABELS_CTE = """

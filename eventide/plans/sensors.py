@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ranking, scan, stateful, windows
+from eventide.sinks.outputs import delivered
 from eventide.sources.tables import read_table
 
 ARRIVAL = ["recv_ts", "reading_id"]
@@ -352,10 +353,10 @@ SELECT sensor_id, reading_id, vc, ts, recv_ts FROM (
 # --- keyed state ----------------------------------------------------------------------
 
 def sensor_level_alert(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
-    """Alert when this and the previous level of the sensor both exceed the threshold."""
+    """Alert when this and the previous level of the sensor both exceed the threshold; alerts are an output of their own."""
     d = stateful.consecutive_alert(levels(spark, data_dir), KEY, ARRIVAL, arrival_block(),
                                    "vc", threshold, prev="prev_vc")
-    return d.select("reading_id", "sensor_id", "vc", "prev_vc", "alert")
+    return delivered(d.select("reading_id", "sensor_id", "vc", "prev_vc", "alert"), "alert", "sensor_level_alert")
 
 
 SENSOR_LEVEL_ALERT_SQL = """
