@@ -45,6 +45,10 @@ def test_personal_data(spark):
     assert len(got) == len(texts)
 
 
+def test_address_parts_with_many_zeros():
+    assert [s[:3] for s in personal_data.find_spans("0" * 5000 + ".1.2.3")] == [("ip", 0, 5006)]
+
+
 def test_checksums_and_context(spark):
     # Invented account and identity numbers.
     iban, wrong = "DE89 3704 0044 0532 0130 00", "DE88 3704 0044 0532 0130 00"
