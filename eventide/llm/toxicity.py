@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from statistics import NormalDist
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,20 +49,46 @@ def _probability(model, df: DataFrame, out: str) -> DataFrame:
     return model.transform(df).withColumn(out, vector_to_array(f"{out}_p")[1]).drop(*[f"{out}_{x}" for x in ("own", "in", "p", "raw", "y")])
 
 
-def _fit(rows: DataFrame, label: str, before: list[str], out: str):
-    """Logistic regression over the words that go with the label beyond chance, and the columns `before`."""
+def _goes_with(n: int, positive: int, texts: int, both: int) -> float:
+    """Pearson's chi-square of a word and a label: n rows, `positive` with the label, `texts` with the word, `both` with both."""
+    spread = positive * (n - positive) * texts * (n - texts)
+    return n * (n * both - positive * texts) ** 2 / spread if spread else 0.0
+
+
+def _telling_words(rows: DataFrame, vocabulary: list[str], labels: list[str]) -> dict[tuple[str, int | None], list[int]]:
+    """Positions of the words that go with a label beyond chance, by label and left-out fold (None: all rows).
+
+    One pass counts each word by fold and label; at most the vocabulary's counts reach the driver.
+    """
+    names = [(y, f) for y in labels for f in range(FOLDS)]
+    counts = [c for k, (y, f) in enumerate(names) for own in [F.when(F.col("fold") == f, F.col(y))]
+              for c in (F.count(own).alias(f"n{k}"), F.coalesce(F.sum(own), F.lit(0.0)).cast("long").alias(f"p{k}"))]
+    known = rows.sparkSession.createDataFrame([(w, i) for i, w in enumerate(vocabulary)], "word string, at int")
+    total = rows.agg(*counts).first()
+    words = (rows.select("fold", *labels, F.explode(F.array_distinct("words")).alias("word"))
+             .join(F.broadcast(known), "word").groupBy("at").agg(*counts).orderBy("at").collect())
+    # Testing many words at once, each must be that much less likely by chance.
+    least = NormalDist().inv_cdf(CHANCE / len(vocabulary) / 2) ** 2
+    out = {}
+    for y in labels:
+        for left_out in (None, *range(FOLDS)):
+            used = [k for k, (label, f) in enumerate(names) if label == y and f != left_out]
+            n, positive = (sum(total[f"{c}{k}"] for k in used) for c in "np")
+            out[y, left_out] = [w["at"] for w in words if _goes_with(n, positive, *(sum(w[f"{c}{k}"] for k in used) for c in "np")) > least]
+    return out
+
+
+def _fit(rows: DataFrame, label: str, telling: list[int], before: list[str], out: str):
+    """Logistic regression over the words at the positions `telling`, and the columns `before`."""
     rows = rows.where(F.col(label).isNotNull())
     mean = rows.agg(F.mean(label)).first()[0]
-    if mean in (None, 0.0, 1.0):
+    if mean in (None, 0.0, 1.0) or not telling and not before:
         return float(mean or 0)
-    telling = (UnivariateFeatureSelector(featuresCol="features", labelCol=label, outputCol=f"{out}_own", selectionMode="fwe")
-               .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows))
-    if not telling.selectedFeatures and not before:
-        return float(mean)
-    joined = VectorAssembler(inputCols=[f"{out}_own", *before], outputCol=f"{out}_in")
+    own = [VectorSlicer(inputCol="features", outputCol=f"{out}_own", indices=telling)] if telling else []
+    joined = VectorAssembler(inputCols=[*[f"{out}_own" for _ in own], *before], outputCol=f"{out}_in")
     regression = LogisticRegression(featuresCol=f"{out}_in", labelCol=label, probabilityCol=f"{out}_p", rawPredictionCol=f"{out}_raw",
                                     predictionCol=f"{out}_y", regParam=1e-4, standardization=False, maxIter=40)
-    return Pipeline(stages=[telling, joined, regression]).fit(rows)
+    return Pipeline(stages=[*own, joined, regression]).fit(rows)
 
 
 @dataclass
@@ -100,12 +127,14 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
         if "vocabulary" not in str(error).lower():
             raise
         return model  # no word is frequent enough to learn from
-    rows = stored(model.vectors.transform(rows).drop("words").withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS))), "features")
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)))
+    telling = _telling_words(rows, model.vectors.vocabulary, list(named))
+    rows = stored(model.vectors.transform(rows).drop("words"), "features")
     for k, name in enumerate(categories):
         label, out, before = f"y{k}", f"p{k}", [f"p{j}" for j in range(k)]
-        model.links[k] = (name, _fit(rows, label, before, out))
+        model.links[k] = (name, _fit(rows, label, telling[label, None], before, out))
         if k + 1 < len(categories):
-            unseen = [_probability(_fit(rows.where(F.col("fold") != f), label, before, out), rows.where(F.col("fold") == f), out)
+            unseen = [_probability(_fit(rows.where(F.col("fold") != f), label, telling[label, f], before, out), rows.where(F.col("fold") == f), out)
                       for f in range(FOLDS)]
             rows = stored(reduce(DataFrame.unionByName, unseen), "features")
     return model
