@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from eventide.llm.common import map_batches, texts
 
 #: Known sentences in normalised form (lower case, words only) and their identifiers.
+#: Notices with colons or semicolons inside are known by their parts, as texts are split there.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
@@ -31,7 +32,12 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3-named",
     "this work is licensed under the gnu general public license version 2": "gpl-2-named",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
+    "either version 3 of the license or at your option any later version": "version-3-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
+    "either version 2 of the license or at your option any later version": "version-2-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
     "licensed under cc by 4 0": "cc-by-named",
     "licensed under cc by sa 4 0": "cc-by-sa-named",
     "licensed under cc by nc 4 0": "cc-by-nc-named",
@@ -49,7 +55,9 @@ RULES = (
     ("Apache-2.0", ("apache-2-named", "apache-compliance")),
     ("Apache-2.0", ("apache-2-named",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "version-3-later")),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "version-2-later")),
     ("GPL-3.0-only", ("gpl-3-named",)),
     ("GPL-2.0-only", ("gpl-2-named",)),
     ("CC-BY-4.0", ("cc-by-named",)),

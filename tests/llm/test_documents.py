@@ -69,6 +69,15 @@ def test_licences(spark):
     assert got == {0: ["MIT"], 1: ["CC-BY-NC-4.0"], 2: ["BSD-2-Clause"], 5: ["proprietary", "Apache-2.0"]}
 
 
+@pytest.mark.parametrize(("mark", "before_version", "version"), [(":", ",", 3), (";", ";", 2), (";", ",", 2), (",", ",", 3)])
+def test_gpl_notices(mark, before_version, version):
+    notice = (f" * This program is free software{mark} you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+              f" * the Free Software Foundation{before_version} either version {version} of the License, or\n * (at your option) any later version.\n *\n"
+              " * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+              " * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the\n * GNU General Public License for more details.\n")
+    assert licences.match_rules(licences.sentence_ids(notice)) == [f"GPL-{version}.0-or-later"]
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = languages.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
