@@ -32,9 +32,19 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}")
+#: Characters of an IBAN, without spaces, and the country codes that prescribe them.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows a country code: groups of four, the last one may be shorter.
+_IBAN_REST = {code: re.compile(rf"[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b")
+              for n, codes in _IBAN_LENGTHS.items() for code in codes.split()}
 #: Score of the bare pattern.
 _START = {"email": 0.8, "ip": 0.7, "card": 0.4, "phone": 0.7, "iban": 0.3, "national_id": 0.4}
 #: What a valid checksum adds.
@@ -74,11 +84,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs as long as their country prescribes and with a valid checksum, whatever follows them."""
+    end = 0
+    for start in _IBAN_START.finditer(text):
+        rest = _IBAN_REST.get(start[1])
+        found = rest and start.start() >= end and rest.match(text, start.end(1))
+        if found and mod97(text[start.start(): found.end()]):
+            end = found.end()
+            yield start.start(), end
+
+
+#: Kinds with a search of their own, which checks what it finds.
+_SEARCHES = {"email": _emails, "iban": _ibans}
+
+
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in found.split("."))
-    if kind == "iban":
-        return mod97(found)
     if kind == "national_id":
         return True
     n = sum(map(found.count, "0123456789"))
@@ -89,9 +112,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) by kind, then start; offsets in characters, end exclusive."""
     out = []
     for kind in KINDS:
-        matches = _emails(text) if kind == "email" else (m.span() for m in _PATTERNS[kind].finditer(text))
+        matches = _SEARCHES[kind](text) if kind in _SEARCHES else (m.span() for m in _PATTERNS[kind].finditer(text))
         for start, end in matches:
-            if kind != "email" and not _valid(kind, text[start:end]):
+            if kind not in _SEARCHES and not _valid(kind, text[start:end]):
                 continue
             near = text[max(0, start - NEARBY): start] + "\n" + text[end: end + NEARBY]
             score = _START[kind] + _CHECKED.get(kind, 0) + 0.2 * bool(_CONTEXT[kind].search(near))

@@ -59,6 +59,16 @@ def test_checksums_and_context(spark):
     assert [r.text for r in rows] == ["mail [EMAIL] now", None] and rows[0].scores == 1
 
 
+@pytest.mark.parametrize("after", ["", " BIC GIBAATWWXXX", " 12 Euro", " 2024", " EUR", " REF1 2345 6789", " BE68 5390 0754 7034"])
+def test_text_after_an_iban(after):
+    # Example numbers of no real account.
+    for iban in ("AT61 1904 3002 3457 3201", "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        text = f"Pay to REF1 {iban}{after}"
+        found = [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [iban] + [after[1:]] * after.startswith(" BE68")
+        assert personal_data.redact(text).startswith("Pay to REF1 [IBAN]")
+
+
 def test_licences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n"
            "1. Redistributions of source code must retain the above copyright notice, this\nlist of conditions and the following disclaimer.\n"
