@@ -88,6 +88,35 @@ def test_gpl_notices(mark, before_version, version):
     assert licences.match_rules(licences.sentence_ids(notice)) == [f"GPL-{version}.0-or-later"]
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the LICENSE.md file for details", ["MIT"]),
+    ("It is not licensed under the MIT License.", []),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+     "either version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("Released under the GNU Affero General Public License v3.0 or later", ["AGPL-3.0-or-later"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+     "copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("Permission to use, copy, modify, and/or distribute this software\n".replace(" ", "\n") + "for any purpose with or without fee is hereby granted.", ["0BSD"]),
+    ("." * 300_000 + "license", []),
+])
+def test_licence_wordings(text, expected):
+    assert licences.match_rules(licences.sentence_ids(text)) == expected
+
+
+@pytest.mark.parametrize("name", ["the copyright holder", "the University", "Example Inc."])
+def test_bsd_clause_names_any_organisation(name):
+    text = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+            "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+            "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution.\n"
+            f"3. Neither the name of {name} nor the names of its contributors may be used to endorse or promote products derived from this software "
+            "without specific prior written permission.")
+    assert licences.match_rules(licences.sentence_ids(text)) == ["BSD-3-Clause"]
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = languages.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
