@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_batches, texts
+from eventide.llm.common import BATCH_ROWS, map_batches, texts
 
 SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
 #: Largest distance of fingerprints that are compared: two bits in each block, and up to seven more.
@@ -94,6 +95,19 @@ def split_words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _passes(benchmark: DataFrame) -> Iterator[list[ItemIndex]]:
+    """Indexes of the items, in blocks of bounded size; there is one block at least."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
+    passes = -(-items.count() // ITEMS_PER_PASS) or 1
+    for k in range(passes):
+        by_size = defaultdict(list)
+        for key, text in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect():
+            words = split_words(text)
+            if words:
+                by_size[min(SHINGLE_WORDS, len(words))].append((key, words))
+        yield [ItemIndex(some, n) for n, some in sorted(by_size.items())]
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
@@ -101,19 +115,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window. `benchmark` has item_id (long) and text; items without words are
     never found. It is passed over the documents in blocks of bounded size.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
-    passes = -(-items.count() // ITEMS_PER_PASS) or 1
     names = ("item_id", "similarity", "first_word", "n_words")
     schema = "doc_id long, item_id long, similarity double, first_word int, n_words int"
     found = None
-    for k in range(passes):
-        by_size = defaultdict(list)
-        for key, text in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect():
-            words = split_words(text)
-            if words:
-                by_size[min(SHINGLE_WORDS, len(words))].append((key, words))
-        indexes = [ItemIndex(some, n) for n, some in sorted(by_size.items())]
-
+    for indexes in _passes(benchmark):
         def run(part: pa.RecordBatch, indexes=indexes) -> dict:
             out: dict = {n: [] for n in ("doc_id", *names)}
             for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
@@ -130,6 +135,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The same table without the documents that hold a benchmark item."""
-    leaked = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked"), "left_anti")
+    """The same table without the documents that hold a benchmark item.
+
+    Each row is judged by its own text, so ids may be null or repeat.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    for indexes in _passes(benchmark):
+        def clean(text: str, indexes=indexes) -> bool:
+            words = split_words(text)
+            return not any(index.find(words) for index in indexes)
+
+        docs = docs.where(F.pandas_udf(lambda s, clean=clean: s.map(clean).astype(bool), "boolean")(F.coalesce("text", F.lit(""))))
+    return docs

@@ -170,3 +170,12 @@ def test_leaks_match_a_direct_search(spark, n):
     assert got == expected
     clean = decontamination.without_leaks(rows, bench)
     assert clean.columns == rows.columns and {r.doc_id for r in clean.select(F.col("doc_id")).collect()} == set(range(62)) - {d for d, _ in expected}
+
+
+def test_leaks_are_judged_by_row(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 1)
+    bench = spark.createDataFrame([(1, "one two three four five six seven"), (2, "red green blue black white grey pink")], "item_id long, text string")
+    rows = [(None, "so one two three four five six seven"), (None, "clean"), (5, "red green blue black white grey pink"), (5, "another clean text"), (6, None)]
+    docs = spark.createDataFrame([(*r, None, 1) for r in rows], SCHEMA)
+    kept = {(r.doc_id, r.text) for r in decontamination.without_leaks(docs, bench).collect()}
+    assert kept == {rows[1], rows[3], rows[4]}
