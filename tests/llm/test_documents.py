@@ -142,6 +142,17 @@ def test_toxicity_held_out(spark):
     assert kept.columns == rows.columns and kept.count() == rows.count()
 
 
+def test_toxicity_learns_from_20000_documents(spark):
+    """A telling word is learned although only later ones of 20,000 labelled documents, in order of choice, hold it."""
+    ids = [r.id for r in spark.range(20_000).orderBy(F.xxhash64("id")).collect()]
+    toxic = set(ids[12_000:12_400])
+    docs = spark.createDataFrame([(i, "nasty plain words" if i in toxic else "plain words") for i in ids], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int")
+    model = toxicity.train_chain(docs, labels, {"toxic": F.col("toxic")})
+    new = spark.createDataFrame([(1, "nasty words"), (2, "plain words")], "doc_id long, text string")
+    assert [r.s.toxic > 0.5 for r in model.score(new, "s").orderBy("doc_id").collect()] == [True, False]
+
+
 @pytest.mark.parametrize("n", [3, 30])
 def test_leaks_match_a_direct_search(spark, n):
     """Planted items, whole or with a changed word, against all windows of the item's length."""
