@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, languages, licences, near_duplicates, nearest, personal_data, pieces, repeated_passages, token_files, toxicity
+from eventide.llm import (
+    decontamination, language_model, languages, licences, near_duplicates, nearest, personal_data, pieces, repeated_passages, token_alignment, token_files,
+    toxicity,
+)
 from eventide.llm.common import read
 
 
@@ -65,3 +68,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages seen earlier."""
     return repeated_passages.repeated_passage_report(read(spark, data_dir, "documents"))
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers line up in each document."""
+    return token_alignment.alignment_report(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document by a model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(read(spark, data_dir, "documents"), held_out)
