@@ -26,8 +26,10 @@ from eventide.llm.common import map_batches, map_stream, stored
 SAMPLE, BRANCHES, LEAF = 20_000, 8, 200
 #: Queries used for calibration and the share of their neighbours to reach.
 CALIBRATION, TARGET = 200, 0.98
-#: Vectors of one leaf compared in one task.
-CHUNK = 50_000
+#: Vectors compared in one task, and the fewest tasks that share the work.
+CHUNK, TASKS = 50_000, 8
+#: Queries whose scores a task holds at a time.
+QUERIES = 100
 
 
 class Tree:
@@ -91,8 +93,8 @@ def _unit(vectors: list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cosines(queries: list, rows: list) -> np.ndarray:
-    a, b = np.array(queries, float), np.array(rows, float)
+def _cosines(queries: list | np.ndarray, rows: list | np.ndarray) -> np.ndarray:
+    a, b = np.asarray(queries, float), np.asarray(rows, float)
     return (a @ b.T) / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
 
 
@@ -136,6 +138,38 @@ def _scan(vectors: DataFrame, queries: list, k: int) -> list[list]:
     return [[r["vector"] for r in found if r["query"] == q] for q in range(len(queries))]
 
 
+def _bins(sizes: dict[int, int]) -> list[tuple[int, int, int]]:
+    """(leaf, first bin, bins): neighbouring small leaves share a bin, large leaves get several."""
+    most, out, used, last = min(CHUNK, max(1, sum(sizes.values()) // TASKS)), [], 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if used and used + size > most:
+            last, used = last + 1, 0
+        bins = -(-size // CHUNK)
+        out.append((leaf, last, bins))
+        last, used = last + bins - 1, used + size if bins == 1 else CHUNK
+    return out
+
+
+def _compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best of one bin's vectors for each query, among the leaves that the query visits."""
+    out = []
+    if len(queries) and len(rows):
+        rows = rows.sort_values("leaf", kind="stable", ignore_index=True)
+        ids, vectors = np.array([i[0] for i in rows["ids"]]), np.stack(rows["vector"].to_list())
+        leaves, begins = np.unique(rows["leaf"], return_index=True)
+        stretches = [(leaf, slice(a, b)) for leaf, a, b in zip(leaves.tolist(), begins.tolist(), [*begins[1:].tolist(), len(rows)], strict=True)]
+        for a in range(0, len(queries), QUERIES):
+            block = queries.iloc[a: a + QUERIES]
+            asked, visited = np.stack(block["vector"].to_list()), [set(v) for v in block["leaves"]]
+            scores = np.full((len(block), len(rows)), -np.inf)
+            for leaf, own in stretches:
+                if coming := [q for q, leaves_ in enumerate(visited) if leaf in leaves_]:
+                    scores[coming, own] = _cosines(asked[coming], vectors[own])
+            for q, own in zip(block["query"], scores, strict=True):
+                out += [(q, own[i], rows["ids"].iloc[i]) for i in _best(own, ids, k) if own[i] > -np.inf]
+    return pd.DataFrame(out, columns=["query", "score", "ids"])
+
+
 def nearest_neighbours(table: DataFrame, is_query, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k nearest rows of each query row.
 
@@ -157,36 +191,26 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     placed = stored(map_batches(vectors, lambda p: {"vector": p["vector"], "ids": p["ids"], "leaf": tree.leaf(_unit(p["vector"].to_pylist())) if len(p) else []},
                                 "vector array<double>, ids array<long>, leaf int"), "leaves")
-    chunks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))  # a row per leaf
-    candidates = placed.join(F.broadcast(chunks), "leaf").select("leaf", F.pmod(F.xxhash64("vector"), "chunks").cast("int").alias("chunk"), "vector", "ids")
+    bins = _bins({r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()})  # a row per leaf
+    bins = F.broadcast(table.sparkSession.createDataFrame(bins, "leaf int, first int, bins int"))
+    candidates = placed.join(bins, "leaf").select((F.col("first") + F.pmod(F.xxhash64("vector"), "bins").cast("int")).alias("bin"), "leaf", "vector", "ids")
 
     own = table.where(is_query).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector")).distinct()
     # Equal queries are searched once.
-    asked = stored(own.join(vectors.select("vector"), "vector", "left_semi").select("vector").distinct().withColumn("query", F.xxhash64("vector")), "queries")
+    asked = stored(own.join(vectors.select("vector"), "vector", "left_semi").select("vector").distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
 
     def plan(part: pa.RecordBatch) -> dict:
         rows = part["vector"].to_pylist()
-        return {"query": part["query"], "vector": part["vector"], "leaf": [tree.visits(v, visits) for v in _unit(rows)] if rows else []}
-
-    planned = map_batches(asked.select("query", "vector"), plan, "query long, vector array<double>, leaf array<int>")
-    planned = (planned.withColumn("leaf", F.explode("leaf")).join(F.broadcast(chunks), "leaf")
-               .select("leaf", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "query", "vector"))
-
-    def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(rows):
-            ids = np.array([i[0] for i in rows["ids"]])
-            vectors_ = np.stack(rows["vector"].to_list())
-            for a in range(0, len(queries), 500):
-                block = queries.iloc[a: a + 500]
-                for q, v, scores in zip(block["query"], block["vector"], _cosines(np.stack(block["vector"].to_list()), vectors_), strict=True):
-                    out += [(q, v, float(scores[i]), rows["ids"].iloc[i]) for i in _best(scores, ids, k + 1)]
-        return pd.DataFrame(out, columns=["query", "vector", "score", "ids"])
-
-    found = (planned.groupBy("leaf", "chunk").cogroup(candidates.groupBy("leaf", "chunk"))
-             .applyInPandas(compare, "query long, vector array<double>, score double, ids array<long>"))
-    best = F.row_number().over(Window.partitionBy("vector").orderBy(F.desc("score"), "vec_id"))
-    ranked = stored(found.select("vector", "score", F.explode("ids").alias("vec_id")).withColumn("turn", best).where(F.col("turn") <= k + 1).drop("turn"), "found")
+        return {"query": part["query"], "leaf": [tree.visits(v, visits) for v in _unit(rows)] if rows else []}
+
+    planned = map_batches(asked.select("query", "vector"), plan, "query long, leaf array<int>").select("query", F.explode("leaf").alias("leaf"))
+    planned = (planned.join(bins, "leaf").select("query", "leaf", F.explode(F.sequence("first", F.col("first") + F.col("bins") - 1)).alias("bin"))
+               .groupBy("query", "bin").agg(F.collect_list("leaf").alias("leaves")).join(asked, "query"))
+
+    found = (planned.groupBy("bin").cogroup(candidates.groupBy("bin"))
+             .applyInPandas(lambda queries, rows: _compare(queries, rows, k + 1), "query long, score double, ids array<long>"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    ranked = stored(found.select("query", "score", F.explode("ids").alias("vec_id")).withColumn("turn", best).where(F.col("turn") <= k + 1).drop("turn"), "found")
     final = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (own.join(ranked, "vector").where("vec_id != query_id").withColumn("rank", final)
+    return (own.join(asked, "vector").join(ranked, "query").where("vec_id != query_id").withColumn("rank", final)
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -10,8 +10,8 @@ stage of its own merging.
 
 The lattice covers the `VOCABULARY` most frequent words, a table of bounded
 size that every task gets. Rarer and very long words, words with characters
-outside the model and runs of spaces are encoded by the sentencepiece library where they
-occur; the ids are the same either way.
+outside the model and runs of spaces are encoded by the sentencepiece library
+where they occur; the ids are the same either way.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_batches, texts
+from eventide.llm.words import Remembered, split_words
 
 SPACE = "▁"
 VOCABULARY = 50_000
 #: Characters of the longest word that is given a lattice.
 LONGEST_WORD = 64
 LATTICE_TASKS = 64
-#: Rare words whose ids a worker remembers; when full it starts afresh.
-WORDS_KEPT = 500_000
+#: Words whose ids a worker remembers; when full it starts afresh.
+WORDS_KEPT = 1_500_000
 
 
 @cache
@@ -106,38 +107,16 @@ def frequent_words(docs: DataFrame, n: int = VOCABULARY) -> DataFrame:
 
 
 class PieceEncoder:
-    """Ids of whole texts from the ids of their words."""
+    """Ids of whole texts from the ids of their words, without the space that the model puts before each."""
 
     def __init__(self, model: bytes, words: dict[str, bytes]):
-        self.model, self.common, self.rare = load_model(model), words, {}
-
-    def _add(self, words: set[str]) -> None:
-        if len(self.rare) + len(words) > WORDS_KEPT:
-            self.rare.clear()
-        new = list(words)
-        # The model puts a space before what it encodes.
-        self.rare.update(zip(new, (np.array(i, np.int32).tobytes() for i in self.model.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)), strict=True))
+        known = load_model(model)
+        self.words = Remembered(lambda word: np.array(known.encode(word), np.int32).tobytes(), WORDS_KEPT, words)
 
     def __call__(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        words = [SPACE + w for w in text.replace(SPACE, " ").split(" ")]
-        if SPACE in words:  # spaces in a row belong to the word after them
-            joined, spaces = [], ""
-            for w in words:
-                if w == SPACE:
-                    spaces += w
-                else:
-                    joined.append(spaces + w)
-                    spaces = ""
-            words = joined + [spaces] * bool(spaces)
-        ids = list(map(self.common.get, words))
-        missing = {w for w, i in zip(words, ids, strict=True) if i is None}
-        if missing:
-            if not missing <= self.rare.keys():
-                self._add(missing)
-            ids = [self.rare[w] if i is None else i for w, i in zip(words, ids, strict=True)]
-        return np.frombuffer(b"".join(ids), np.int32)
+        # The character that the model writes for a space is a space to it.
+        words = split_words(text.replace(SPACE, " ")) if text else []
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
 
 class PieceDecoder:
@@ -161,7 +140,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = encode_words(frequent_words(docs), piece_table(spark, model)).collect()  # VOCABULARY at most
-    shared = spark.sparkContext.broadcast((model, {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in rows}))
+    shared = spark.sparkContext.broadcast((model, {r["word"][1:]: np.array(r["ids"], np.int32).tobytes() for r in rows}))
     coders: list = []
 
     def run(part: pa.RecordBatch) -> dict:

@@ -27,7 +27,7 @@ from eventide.llm.pieces import PieceDecoder, load_model
 from eventide.llm.words import ByteLevelCoder, Remembered, byte_letters, load_tokenizer, split_words
 
 #: Words whose alignment a worker remembers.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 #: An id pair with over one in so many of all links is shared with every task; so many pairs at most.
 COMMON = 1_000_000
 #: Links are kept as A id times this plus B id.
@@ -68,7 +68,7 @@ class Aligner:
         byte = {c: b for b, c in enumerate(byte_letters())}
         self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in known.get_vocab(with_added_tokens=False).items()}
         self.b_bytes = PieceDecoder(model).bytes
-        self.a, self.b = ByteLevelCoder(known, WORDS_KEPT), load_model(model)
+        self.a, self.b = ByteLevelCoder(known), load_model(model)
         self.words = Remembered(self._word, WORDS_KEPT)
 
     def _word(self, word: str) -> tuple | None:

@@ -14,7 +14,7 @@ uint32 bits and the packed bits, then the slots.
 from __future__ import annotations
 
 import os
-import re
+import struct
 import uuid
 import zlib
 from bisect import bisect_right
@@ -30,13 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_stream, stored, texts
+from eventide.llm.words import ByteLevelCoder, Remembered, load_tokenizer, split_words
 from eventide.session import job_folder
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("n", "<u4")])
 #: Words whose ids a worker remembers; when full it starts afresh.
 WORDS_KEPT = 1_500_000
-#: A space next to other white space.
-_WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s\s))")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -44,57 +43,26 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri else f"file://{os.path.abspath(uri.removeprefix('file:'))}")
 
 
-@cache
-def load_tokenizer(data: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(data)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
-
-
 class WordEncoder:
-    """Ids of whole texts, each distinct word encoded once.
+    """Ids of whole texts as bytes, each distinct word encoded once.
 
-    Byte-level BPE never merges across the start of a word that follows a
-    single space. Such words can be encoded apart from their text, many in one
-    call; the byte lengths of the ids tell where each word ends. Texts with two
-    white space characters in a row are encoded whole.
+    A text that holds a special token's string is encoded whole, as the
+    tokenizer gives that string an id of its own.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
-        self.tokenizer, self.dtype, self.words = load_tokenizer(tokenizer), dtype, {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.sizes[i] = len(token)  # a character stands for a byte
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
-
-    def _add(self, new: list[str]) -> None:
-        """Keep the ids of words, encoded with the space before them."""
-        for k in range(0, len(new), 5000):
-            words = new[k: k + 5000]
-            ids = self._ids(" " + " ".join(words))
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
-            size, data = ids.itemsize, ids.tobytes()
-            cuts = [0, *(ends * size).tolist()]
-            self.words.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for a in range(0, len(texts), 100):
-            split = [t.split(" ") for t in texts[a: a + 100]]
-            apart = [not (t == "" or t[0].isspace() or t[-1].isspace() or _WIDE_SPACE.search(t)) for t in texts[a: a + 100]]
-            used = set().union(*[parts[1:] for parts, fine in zip(split, apart, strict=True) if fine])
-            new = used.difference(self.words)
-            if len(self.words) + len(new) > WORDS_KEPT:
-                self.words, new = {}, used
-            self._add(list(new))
-            words = self.words
-            for text, parts, fine in zip(texts[a: a + 100], split, apart, strict=True):
-                yield self._ids(parts[0]).tobytes() + b"".join(map(words.__getitem__, parts[1:])) if fine else self._ids(text).tobytes()
+        known = load_tokenizer(tokenizer)
+        self.special = [t.content for t in known.get_added_tokens_decoder().values()]
+        self.coder = ByteLevelCoder(known)
+        kind = np.dtype(dtype)
+        self.pack = lambda ids: struct.pack(f"<{len(ids)}{kind.char}", *ids)
+        self.words = Remembered(lambda word: self.pack(self.coder(" " + word)), WORDS_KEPT)
+
+    def __call__(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return self.pack(self.coder.whole(text))
+        first, *words = split_words(text)
+        return self.pack(self.coder(first)) + b"".join(map(self.words.__getitem__, words))
 
 
 @cache
@@ -184,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
         with store.open_output_stream(f"{name}.ids") as out:
             for part in parts:
                 ids += part["doc_id"].to_pylist()
-                for data in encode(part["text"].to_pylist()):
+                for data in map(encode, part["text"].to_pylist()):
                     out.write(data + end)
                     sizes.append(len(data + end) // np.dtype(dtype).itemsize)
         if ids:
@@ -234,7 +202,8 @@ def read_token_files(keys: DataFrame, shards: DataFrame, folder: str, end_id: in
             yield out
 
     turns = keys.groupBy("doc_id").count().select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("turn"))
-    placed = turns.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "turn")
+    # The keys are small, the files behind them aren't: as many tasks as there are shards.
+    placed = turns.repartitionByRange(max(1, len(listed)), "doc_id").sortWithinPartitions("doc_id", "turn")
     return map_stream(placed, look_up, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from functools import cache
 
 import regex
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 #: Characters of the longest word that is remembered.
 LONGEST = 100
-_ODD_SPACE = re.compile(r"^ | (?:\s|$)")
+_WIDE_SPACES = [" " + c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
 _WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 #: The pattern by which byte-level BPE cuts texts before it merges.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -25,7 +26,9 @@ _LATIN_END = "ɐ"
 
 def split_words(text: str) -> list[str]:
     """Cut at single spaces that start a word; other spaces stay in the word next to them."""
-    return _WORD_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+    if text[:1] == " " or text[-1:] == " " or any(wide in text for wide in _WIDE_SPACES):
+        return _WORD_START.split(text)
+    return text.split(" ")
 
 
 class Remembered(dict):
@@ -69,18 +72,29 @@ class ByteLevelCoder:
     time; all others go through the whole tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
         self.letters = dict(enumerate(byte_letters()))
-        self.parts = Remembered(self._part, most)
+        self.space = self.letters[32]
+        self.short: dict[str, list[int]] = {}
 
     def _part(self, part: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
+        if len(part) < 3:  # mostly punctuation, which ends many words
+            if part not in self.short:
+                self.short[part] = self._merged(part)
+            return self.short[part]
+        return self._merged(part)
+
+    def _merged(self, part: str) -> list[int]:
+        plain = part.isascii() and part.isprintable()
+        return [t.id for t in self.merge(part.replace(" ", self.space) if plain else part.encode().decode("latin-1").translate(self.letters))]
 
     def __call__(self, text: str) -> list[int]:
-        if text and max(text) < _LATIN_END:
-            return [i for part in _PARTS.findall(text) for i in self.parts[part]]
-        return self.whole(text)
+        if not text or max(text) >= _LATIN_END:
+            return self.whole(text)
+        if text[1:-1].isalpha() and text[0] == " ":  # a word, maybe with one mark after it
+            return self._merged(text) if text[-1].isalpha() else self._merged(text[:-1]) + self._part(text[-1])
+        return [i for part in _PARTS.findall(text) for i in self._part(part)]
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -45,6 +45,13 @@ def test_documents(spark, model):
     assert sp.encode_documents(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
 
 
+def test_spaces(model):
+    """Spaces at either end and the model's own space mark keep their tokens."""
+    encode = sp.PieceEncoder(model, {})
+    for text in ["a ", " a", " ", "  ", "a  b", "▁", "a▁", "a \n", "\n a", ""]:
+        assert encode(text).tolist() == sp.load_model(model).encode(text), text
+
+
 def test_decoding(spark, model):
     text = "Über  den\nFluss 😀 "
     rows = spark.createDataFrame([(1, sp.load_model(model).encode(text)), (2, []), (None, None)], "doc_id long, ids array<int>")

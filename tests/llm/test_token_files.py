@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from eventide.llm import token_files as tf
 
@@ -39,7 +40,7 @@ def test_round_trip(spark, model):
     rows = [(i * 7 - 500, t, "en") for i, t in enumerate(texts)]
     rng.shuffle(rows)
     got = {r[0]: tuple(r)[1:] for r in tf.tokenize_to_files(spark.createDataFrame(rows, "doc_id long, text string, shard string"), model).collect()}
-    tokenizer = tf.load_tokenizer(model)
+    tokenizer = Tokenizer.from_str(model)
     rows.sort()
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for _, t, _ in rows]
     starts = accumulate(map(len, ids), initial=0)
