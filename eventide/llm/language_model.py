@@ -22,9 +22,11 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ COUNTED = 300_000
 STRETCH = 64
 #: Stretches that training works on side by side.
 AT_ONCE = 2000
+#: Tokens scored at a time, besides those of a last batch.
+SCORED = 1_000_000
 #: Added to each expected count.
 SMOOTHING = 0.01
 
@@ -77,9 +81,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 class Model:
     """Start, transition and emission probabilities; emissions have a row per token number."""
 
-    def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
-        self.start, self.move = start / start.sum(), move / move.sum(axis=1, keepdims=True)
-        self.emit = emit / emit.sum(axis=0)
+    def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray, kind: type = np.float64):
+        parts = start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)
+        self.start, self.move, self.emit = (p.astype(kind) for p in parts)
 
     @classmethod
     def first(cls, counts: np.ndarray) -> Model:
@@ -113,8 +117,9 @@ class Model:
         turn = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         at, until = np.repeat(begins, pieces) + turn * STRETCH, np.repeat(ends, pieces)
         start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(self.emit)
+        short = Model(self.start, self.move, self.emit, np.float32)  # counts need no more digits
         for a in range(0, len(at), AT_ONCE):
-            self._expect(ids, at[a: a + AT_ONCE], until[a: a + AT_ONCE], turn[a: a + AT_ONCE] == 0, start, moves, emits)
+            short._expect(ids, at[a: a + AT_ONCE], until[a: a + AT_ONCE], turn[a: a + AT_ONCE] == 0, start, moves, emits)
         return start, moves * self.move, emits
 
     def _expect(self, ids, at, until, is_first, start, moves, emits) -> None:
@@ -122,8 +127,8 @@ class Model:
         where = at + np.arange(STRETCH)[:, None]
         real = (where < until)[:, :, None]
         token = ids[np.minimum(where, len(ids) - 1)]
-        emit = np.where(real, self.emit[token], 1.0)  # past a text's end, 1 changes nothing
-        fore, scale = np.empty_like(emit), np.empty((*real.shape[:2], 1))
+        emit = np.where(real, self.emit[token], self.emit.dtype.type(1))  # past a text's end, 1 changes nothing
+        fore, scale = np.empty_like(emit), np.empty((*real.shape[:2], 1), emit.dtype)
         for t in range(STRETCH):
             now = (fore[t - 1] @ self.move if t else np.where(is_first[:, None], self.start, 1 / STATES)) * emit[t]
             scale[t] = now.sum(axis=1, keepdims=True)
@@ -180,53 +185,56 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = stored(count_words(docs), "words")
     total, trained, known = (x or 0 for x in counts.agg(F.sum("n"), F.sum("trained"), F.sum((F.col("trained") > 0).cast("long"))).first())
     common = F.col("n") * COMMON >= total
-    own = common & (F.col("trained") >= LEAST)
-    hot = {bytes(r["word"]): r["trained"] for r in counts.where(common).select("word", "trained").collect()}  # COMMON at most
-    numbers = {w: k for k, w in enumerate(sorted(w for w, c in hot.items() if c >= LEAST))}
+    hot = [(bytes(r["word"]), r["trained"]) for r in counts.where(common).select("word", "trained").orderBy("word").collect()]  # COMMON at most
+    hot.sort(key=lambda h: h[1] < LEAST)  # words with probabilities of their own come first
+    n_own = sum(c >= LEAST for _, c in hot)
     kinds = np.zeros((2, KINDS), np.int64)
-    for r in counts.where(~own).groupBy("kind").agg(F.sum("trained").alias("n"), F.sum((F.col("trained") > 0).cast("long")).alias("words")).collect():
+    for r in (counts.where(~(common & (F.col("trained") >= LEAST))).groupBy("kind")
+              .agg(F.sum("trained").alias("n"), F.sum((F.col("trained") > 0).cast("long")).alias("words")).collect()):
         kinds[:, r["kind"]] = r["n"], r["words"]
-    kind_size = np.log10(kinds.sum(axis=0) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((hot, numbers))
+    kind_log = np.log10(kinds.sum(axis=0) + 1)
+    trained_of = np.array([c for _, c in hot], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(({w: k for k, (w, _) in enumerate(hot)}, trained_of > 0, np.log10(trained_of + 1)))
 
     def encode(part: pa.RecordBatch) -> dict:
         """Token numbers; log10 of count plus one, summed over frequent tokens and over those without a number; rarer words."""
-        hot, numbers = shared.value
+        number, known, count_log = shared.value
         out: dict = {c: [] for c in ("ids", "n_known", "hot_log", "kind_log", "rare")}
         for text in part["text"].to_pylist():
             words = tokens(text)
-            ids = list(map(numbers.get, words))
-            n_known, kind_log, rare = 0, 0.0, []
-            if None in ids:
-                for k, i in enumerate(ids):
-                    if i is None:
-                        kind = kind_of(words[k])
-                        ids[k] = len(numbers) + kind
-                        kind_log -= kind_size[kind]
-                        count = hot.get(words[k])
-                        if count is None:
-                            rare.append(words[k])
-                        else:
-                            kind_log += math.log10(count + 1)
-            counts = [c for c in map(hot.get, words) if c is not None]
-            out["ids"].append(np.array(ids, np.int32))
-            out["n_known"].append(sum(c > 0 for c in counts))
-            out["hot_log"].append(float(np.log10(np.array(counts) + 1.0).sum()))
-            out["kind_log"].append(kind_log)
-            out["rare"].append(rare)
+            found = list(map(number.get, words, repeat(-1)))
+            ids = np.array(found, np.int32)
+            is_hot = ids[ids >= 0]
+            shares = (ids < 0) | (ids >= n_own)
+            kind = np.array([kind_of(w) for w, k in zip(words, found) if k < 0 or k >= n_own], np.int32)
+            ids[shares] = n_own + kind
+            out["ids"].append(ids)
+            out["n_known"].append(int(known[is_hot].sum()))
+            out["hot_log"].append(float(count_log[is_hot].sum()))
+            out["kind_log"].append(float(count_log[is_hot[is_hot >= n_own]].sum() - kind_log[kind].sum()))
+            out["rare"].append([w for w, k in zip(words, found) if k < 0])
         return {"doc_id": part["doc_id"], "held_out": part["held_out"]} | out
 
     encoded = map_batches(docs, encode, "doc_id long, held_out boolean, ids array<int>, n_known long, hot_log double, kind_log double, rare array<binary>")
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
-    first = np.concatenate([[hot[w] for w in numbers], kinds[0]]).astype(float)
+    first = np.concatenate([trained_of[:n_own], kinds[0]]).astype(float)
     model = docs.sparkSession.sparkContext.broadcast(train(encoded.where("not held_out").select("ids"), first))
 
-    def score(part: pa.RecordBatch) -> dict:
-        ids, sizes = part["ids"].flatten().to_numpy(), part["ids"].value_lengths().to_numpy()
-        return {c: part[c] for c in ("row", "doc_id", "held_out", "n_known", "hot_log", "kind_log")} | {"n_tokens": sizes, "score": model.value.score(ids, np.cumsum(sizes))}
-
-    scored = map_batches(encoded.drop("rare"), score, "row long, doc_id long, held_out boolean, n_known long, hot_log double, kind_log double, n_tokens long, score double")
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Texts run side by side, so many at a time take fewer steps."""
+        held: list[pa.RecordBatch] = []
+        for part in chain(parts, [None]):
+            if part is not None:
+                held.append(part)
+            if held and (part is None or sum(len(p["ids"].flatten()) for p in held) > SCORED):
+                table = pa.Table.from_batches(held).combine_chunks()
+                sizes = pc.list_value_length(table["ids"]).to_numpy()
+                yield ({c: table[c].to_pylist() for c in ("row", "doc_id", "held_out", "n_known", "hot_log", "kind_log")}
+                       | {"n_tokens": sizes, "score": model.value.score(pc.list_flatten(table["ids"]).to_numpy(), np.cumsum(sizes))})
+                held = []
+
+    scored = map_stream(encoded.drop("rare"), score, "row long, doc_id long, held_out boolean, n_known long, hot_log double, kind_log double, n_tokens long, score double")
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(counts.where(~common).where("trained > 0").select("word", "trained"), "word")
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_log")))
     rare_log = F.coalesce("rare_log", F.lit(0.0))
