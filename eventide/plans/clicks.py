@@ -357,7 +357,8 @@ def url_view_count_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_
     return out.select("window_start", "window_end", "url", "views")
 
 
-URL_VIEW_COUNT_STREAM_SQL = _LABELS_CTE.format(size=10000, delay=2000, lateness=0) + """
+LABELS_2S_CTE = _LABELS_CTE.format(size=10000, delay=2000, lateness=0)
+URL_VIEW_COUNT_STREAM_SQL = LABELS_2S_CTE + """
 SELECT make_timestamp((wend - 10000) * 1000) AS window_start, make_timestamp(wend * 1000) AS window_end,
        url, count(*) AS views
 FROM l WHERE label = 'on_time' AND url IS NOT NULL
