@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import streams
-from eventide.streaming import jobs
+from eventide.streaming import jobs, sensor_state
 from tests.oracle import assert_same
 
 
@@ -149,7 +149,7 @@ def test_config_enrich_stream(spark, scratch_dir, odd):
     os.makedirs(data)
     split_table(odd, data, "sensor_config", ["ts"], 2)
     split_table(odd, data, "sensor_readings", ["recv_ts", "reading_id"], 3)
-    df = jobs.run_config_enrich(spark, data, max_files=1)
+    df = sensor_state.run_config_enrich(spark, data, max_files=1)
     assert_same(df, streams.SENSOR_CONFIG_ENRICH_SQL, odd)
 
 
