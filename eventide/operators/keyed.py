@@ -56,6 +56,30 @@ def concat_in_order(seq: str, value: str) -> Column:
     return F.array_join(F.transform(items, lambda x: x["v"]), "")
 
 
+def insert_groups(entries: DataFrame) -> DataFrame:
+    """`entries` (group_no, key, ...) with `inserted`: whether the group was stored, all of it or nothing.
+
+    Groups apply by rising number; one is stored if none of its keys is yet.
+    Groups that don't meet are decided together: in each round, those that come
+    first for all of their keys are stored, and others with one of these keys
+    are refused. There are as many rounds as the longest chain of stored
+    groups of which each waits for the refusal of one between.
+    """
+    entries = cut_lineage(entries)
+    left, stored = entries.select("group_no", "key"), None
+    while not left.isEmpty():
+        first = left.groupBy("key").agg(F.min("group_no").alias("first"))
+        marked = left.join(first, "key").withColumn("is_first", F.col("first") == F.col("group_no"))
+        wins = cut_lineage(marked.groupBy("group_no").agg(F.min("is_first").alias("wins")).where("wins").select("group_no"))
+        taken = left.join(wins, "group_no", "left_semi").select("key")
+        decided = left.join(taken, "key", "left_semi").select("group_no").distinct()
+        left = cut_lineage(left.join(decided, "group_no", "left_anti"))
+        stored = wins if stored is None else stored.unionByName(wins)
+    if stored is None:
+        return entries.withColumn("inserted", F.lit(False))
+    return entries.join(stored.withColumn("inserted", F.lit(True)), "group_no", "left").withColumn("inserted", F.coalesce("inserted", F.lit(False)))
+
+
 def _sum_and_floor(d: DataFrame, key: str, block: Column) -> DataFrame:
     """Add _s, the prefix sum of _d in seq order, and _m, the least prefix sum before each row.
 

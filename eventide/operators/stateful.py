@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,75 +50,34 @@ def running_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return j.withColumn(out, merged).drop("_local", "_prior", BLK)
 
 
-def _sorted_groups(d: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Hash-partition by `group` and sort each partition by (group, order).
-
-    A partition then holds whole groups, each as one contiguous sorted run,
-    which a mapInPandas fold can walk with a small carried state.
-    """
-    return d.repartition(*group).sortWithinPartitions(*group, *order)
-
-
-def _group_ids(pdf: pd.DataFrame, group: list[str]) -> list:
-    return list(zip(*[pdf[g].tolist() for g in group]))
-
-
 def running_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   block: Column, value: str, k: int = 3, out: str = "top") -> DataFrame:
     """The k largest values of the key so far, descending, duplicates kept, after each row.
 
     Returns the key, order and value columns with the array in `out`.
 
-    The fold is linear in rows with O(k) state. Rows are folded per
-    (key, block) in sorted partitions; the state carried in from earlier
-    blocks is folded per key over the far smaller table of block summaries;
-    the two are merged with array functions.
+    A chain of k running maxima: what a row doesn't add to one maximum, the
+    smaller of its value and the maximum before it, goes on to the next. Rows
+    are scanned per (key, block); the k largest values of earlier blocks come
+    from the far smaller table of one row per block.
     """
-    keys = list(keys)
-    order = list(order)
+    keys, order = list(keys), list(order)
     part = [*keys, BLK]
     d = with_block(df, keys, block)
-    arr = T.ArrayType(d.schema[value].dataType)
-    in_cols = list(dict.fromkeys([*part, *order, value]))
-
-    def local_fold(batches):
-        last, top = None, []
-        for pdf in batches:
-            trace = []
-            for gid, v in zip(_group_ids(pdf, part), pdf[value].tolist()):
-                if gid != last:
-                    last, top = gid, []
-                if len(top) < k or v > top[-1]:
-                    top = sorted([*top, v], reverse=True)[:k]
-                trace.append(top)
-            yield pdf.assign(_local=trace)
-
-    local_schema = T.StructType([d.schema[c] for c in in_cols] + [T.StructField("_local", arr)])
-    local = _sorted_groups(d.select(*in_cols), part, order).mapInPandas(local_fold, local_schema)
-
-    summary = local.groupBy(*part).agg(
-        F.max_by(F.col("_local"), F.struct(*[F.col(o) for o in order])).alias("_bt"))
-
-    def carry(batches):
-        last, top = None, []
-        for pdf in batches:
-            prior = []
-            for gid, bt in zip(_group_ids(pdf, keys), pdf["_bt"].tolist()):
-                if gid != last:
-                    last, top = gid, []
-                prior.append(top)
-                top = sorted([*top, *bt], reverse=True)[:k]
-            yield pdf[part].assign(_prior=prior)
-
-    carry_schema = T.StructType([d.schema[c] for c in part] + [T.StructField("_prior", arr)])
-    if keys:
-        prior = _sorted_groups(summary, keys, [BLK]).mapInPandas(carry, carry_schema)
-    else:
-        prior = summary.repartition(1).sortWithinPartitions(BLK).mapInPandas(carry, carry_schema)
-    j = local.join(prior, on=part, how="left")
-    merged = F.slice(F.sort_array(F.concat(F.col("_local"), F.coalesce(F.col("_prior"), F.array().cast(arr))),
-                                  asc=False), 1, k)
-    return j.withColumn(out, merged).select(*[c for c in in_cols if c != BLK], out)
+    d = d.select(*dict.fromkeys([*part, *order, value]))
+    earlier = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = d.withColumn("_v", F.col(value))
+    for i in range(k):
+        local = local.withColumn("_m", F.max("_v").over(earlier))
+        local = local.withColumn(f"_t{i}", F.greatest("_v", "_m")).withColumn(
+            "_v", F.when(F.col("_v").isNotNull() & F.col("_m").isNotNull(), F.least("_v", "_m")))
+    local = local.withColumn("_local", F.array_compact(F.array(*[f"_t{i}" for i in range(k)]))).drop("_v", "_m", *[f"_t{i}" for i in range(k)])
+
+    best = lambda values: F.slice(F.sort_array(values, asc=False), 1, k)
+    blocks = local.groupBy(*part).agg(F.max_by("_local", F.struct(*order)).alias("_bt"))
+    before = Window.partitionBy(*(keys or [F.lit(0)])).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.select(*part, best(F.flatten(F.collect_list("_bt").over(before))).alias("_prior"))
+    return local.join(prior, on=part, how="left").withColumn(out, best(F.concat("_local", "_prior"))).drop(BLK, "_local", "_prior")
 
 
 def history(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -63,22 +63,17 @@ def _expiry():
     return F.when(F.col("_w.op") == "SETEX", F.col("_w.ts") + F.make_dt_interval(secs=F.col("_w.ttl_s")))
 
 
-def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """(key, value, expires_at) of every cfg: key at `as_of`.
+def _last_writes_and_edits(c: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per key the last unconditional write W, and every APPEND and SETNX after it.
 
-    The last unconditional write W (SET, GETSET, SETEX with a value, or DEL)
-    fixes the state. If W is SETEX, the key expires at W.ts + ttl; commands
-    before that only append. From the expiry on (or after a DEL, or with no
-    W) the key is absent: the first SETNX or APPEND creates it again without
-    expiry and later APPENDs extend it.
+    Edits carry W as `_w`; `_p2`, whether W no longer holds at their time; and
+    `_c`, the key's first edit of that kind, which creates the key again.
     """
-    c = keyed.commands(log(spark, data_dir), "cfg:").where(F.col("ts") <= F.lit(as_of))
     op = F.col("op")
     has_val = F.col("value").isNotNull()
     uncond = (op.isin("SET", "GETSET") & has_val) | \
         ((op == "SETEX") & has_val & F.col("ttl_s").isNotNull()) | (op == "DEL")
     w = keyed.last_per(c, ["key"], uncond, ["op", "value", "ts", "ttl_s"], "_w")
-    keys = c.select("key").distinct()
     c = c.join(w, "key", "left").where(F.col("_w").isNull() | (F.col("seq") > F.col("_w.seq")))
     c = c.withColumn("_exp", _expiry())
     edit = op.isin("APPEND", "SETNX") & has_val
@@ -89,7 +84,22 @@ def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     c = c.withColumn("_p2", in_p2)
     first_p2 = c.where(F.col("_p2")).groupBy("key").agg(
         F.min_by(F.struct("seq", "op", "value"), "seq").alias("_c"))
-    c = c.join(first_p2, "key", "left")
+    return w, c.join(first_p2, "key", "left")
+
+
+def string_values(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """(key, value, expires_at) of every cfg: key at `as_of`.
+
+    The last unconditional write W (SET, GETSET, SETEX with a value, or DEL)
+    fixes the state. If W is SETEX, the key expires at W.ts + ttl; commands
+    before that only append. From the expiry on (or after a DEL, or with no
+    W) the key is absent: the first SETNX or APPEND creates it again without
+    expiry and later APPENDs extend it.
+    """
+    c = keyed.commands(log(spark, data_dir), "cfg:").where(F.col("ts") <= F.lit(as_of))
+    keys = c.select("key").distinct()
+    w, c = _last_writes_and_edits(c)
+    op = F.col("op")
     appends_p1 = (op == "APPEND") & ~F.col("_p2")
     appends_p2 = (op == "APPEND") & F.col("_p2") & (F.col("seq") > F.col("_c.seq"))
     c = c.withColumns({"_a1": F.when(appends_p1, F.col("value")),
@@ -122,6 +132,45 @@ def kv_text_ops(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.substring(raw, 1, 4).cast("string").alias("head"))
 
 
+def kv_text_overwrite(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """Bytes of every present string key when each APPEND overwrites the text from `offset` on instead.
+
+    A text shorter than `offset` is filled up with zero bytes. Of the overwrites
+    of a key, only those longer than all later ones leave bytes: a running
+    maximum from the last one back finds them, at most one per length.
+    """
+    c = keyed.commands(log(spark, data_dir), "cfg:").where(F.col("ts") <= F.lit(AS_OF))
+    w, edits = _last_writes_and_edits(c.where("op != 'APPEND' or value != ''"))
+    edits = cut_lineage(edits)
+    applies = (F.col("op") == "APPEND") & F.when(F.col("_c").isNotNull(), F.col("_p2") & (F.col("seq") >= F.col("_c.seq"))).otherwise(~F.col("_p2"))
+    writes = edits.where(applies).select("key", "seq", (-F.col("seq")).alias("_back"), F.encode("value", "UTF-8").alias("bytes"))
+    longest = F.struct(F.octet_length("bytes").alias("size"), F.col("seq"))
+    seen = scan.running(writes, ["key"], ["_back"], scan.HotKeyBlocks("_back", 1, timestamp=False), {"_m": ("max", longest)}).where("_m.seq = seq")
+    empty = F.lit("").cast("binary")
+    join = lambda done, write: F.concat(done, F.substring(write["bytes"], F.octet_length(done) + 1, F.octet_length(write["bytes"])))
+    top = seen.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("_m.size", "bytes"))).alias("_all")).select("key", F.aggregate("_all", empty, join).alias("top"))
+
+    created = edits.groupBy("key").agg(F.first("_c").alias("_c")).where("_c is not null")
+    lives = F.col("_w.op").isin("SET", "GETSET") | ((F.col("_w.op") == "SETEX") & (_expiry() > F.lit(AS_OF)))
+    base = F.when(F.col("_c.op") == "SETNX", F.col("_c.value")).when(F.col("_c").isNotNull(), "").when(lives, F.col("_w.value"))
+    texts = w.join(created, "key", "full").select("key", F.encode(base, "UTF-8").alias("base")).where("base is not null").join(top, "key", "left")
+    size = F.octet_length("base")
+    head = F.concat(F.substring("base", 1, offset), F.encode(F.repeat(F.lit("\0"), F.greatest(F.lit(offset) - size, F.lit(0))), "UTF-8"))
+    tail = F.substring(F.col("base"), F.octet_length("top") + offset + 1, size)
+    value = F.when(F.col("top").isNull(), F.col("base")).otherwise(F.concat(head, "top", tail))
+    return texts.select("key", value.alias("value")).withColumn("size", F.octet_length("value").cast("bigint"))
+
+
+def kv_group_insert(spark: SparkSession, data_dir: str, group_size: int = 20) -> DataFrame:
+    """Insert groups of keys all or nothing, in the order of their numbers.
+
+    Writes to string keys whose seq lies in the same `group_size` numbers form a group.
+    """
+    c = keyed.commands(log(spark, data_dir), "cfg:").where(F.col("op").isin("SET", "SETNX", "SETEX", "GETSET") & F.col("value").isNotNull())
+    entries = c.groupBy(F.floor(F.col("seq") / group_size).alias("group_no"), "key").agg(F.max_by("value", "seq").alias("value"))
+    return keyed.insert_groups(entries)
+
+
 def kv_first_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest value written to each cfg: key and its seq."""
     c = keyed.commands(log(spark, data_dir), "cfg:")

@@ -180,3 +180,53 @@ def test_replays_with_every_key_split_into_blocks(spark, odd):
     finally:
         spark.conf.set("eventide.scan.hotRows", old[0])
         spark.conf.set("eventide.scan.blockRows", old[1])
+
+
+@pytest.mark.parametrize("offset", [0, 4, 30])
+def test_text_overwrite(spark, replay, offset):
+    """Each APPEND writes over the text's bytes; the simulation holds bytes as one character each."""
+    data_dir, _ = replay
+    df = load(data_dir)
+    df = df[df["key"].str.startswith("cfg:")]
+    texts, expiry = {}, {}
+    for r in df[df["ts"] <= AS_OF].itertuples(index=False):
+        k, v = r.key, None if r.value is None else r.value.encode()
+        if k in expiry and r.ts >= expiry[k]:
+            texts.pop(k), expiry.pop(k)
+        if r.op == "DEL":
+            texts.pop(k, None), expiry.pop(k, None)
+        elif v is None or (r.op == "SETEX" and r.ttl_s is None):
+            continue
+        elif r.op == "APPEND":
+            if v:
+                old = texts.get(k, b"").ljust(offset, b"\0")
+                texts[k] = old[:offset] + v + old[offset + len(v):]
+        elif r.op in ("SET", "GETSET", "SETEX") or (r.op == "SETNX" and k not in texts):
+            texts[k] = v
+            expiry.pop(k, None)
+            if r.op == "SETEX":
+                expiry[k] = r.ts + pd.Timedelta(seconds=int(r.ttl_s))
+    want = {k: (v, len(v)) for k, v in texts.items() if not (k in expiry and expiry[k] <= AS_OF)}
+    assert {r.key: (bytes(r.value), r.size) for r in keyvalue.kv_text_overwrite(spark, data_dir, offset).collect()} == want
+
+
+def test_group_insert(spark, replay):
+    data_dir, _ = replay
+    groups: dict = {}
+    for r in load(data_dir).itertuples(index=False):
+        if r.key.startswith("cfg:") and r.op in ("SET", "SETNX", "SETEX", "GETSET") and r.value is not None:
+            groups.setdefault(r.seq // 20, {})[r.key] = r.value
+    store, want = set(), set()
+    for number, group in sorted(groups.items()):
+        inserted = not store & group.keys()
+        store |= group.keys() if inserted else set()
+        want |= {(number, k, v, inserted) for k, v in group.items()}
+    assert {tuple(r) for r in keyvalue.kv_group_insert(spark, data_dir).collect()} == want
+
+
+def test_chain_of_groups(spark):
+    """Each group shares a key with the next one: every second one is stored."""
+    from eventide.operators.keyed import insert_groups
+    rows = spark.createDataFrame([(g, k) for g in range(6) for k in (f"k{g}", f"k{g + 1}")], "group_no long, key string")
+    assert {r.group_no for r in insert_groups(rows).where("inserted").collect()} == {0, 2, 4}
+    assert insert_groups(rows.limit(0)).count() == 0

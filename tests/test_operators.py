@@ -181,6 +181,27 @@ def test_jdbc_exactly_once_skips_replayed_batch(spark, scratch_dir):
     assert spark.read.jdbc(url, "T").count() == 4
 
 
+def test_jdbc_append_tries_again_without_copies(spark, scratch_dir, monkeypatch):
+    """The connection is lost right after the first commit; the next attempt and a later replay add nothing."""
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    jdbc.prepare(spark, url, "T", connectors.CLICK_DDL)
+    batch = spark.createDataFrame([("u", "/a", 1), ("u", "/a", 1)], "user_name string, url string, ts long")
+    once, calls = jdbc.append_batch_once, []
+
+    def lose_connection(*args):
+        done = once(*args)
+        calls.append(done)
+        if len(calls) == 1:
+            raise ConnectionError("lost after the commit")
+        return done
+
+    monkeypatch.setattr(jdbc, "append_batch_once", lose_connection)
+    for _ in range(2):
+        jdbc.append_batch(spark, batch, 0, url, "T", "q")
+    assert calls == [True, False, False]
+    assert spark.read.jdbc(url, "T").count() == 2
+
+
 def test_catalog_listing(spark, tiny):
     rows = catalog.catalog_table_listing(spark, tiny).collect()
     assert {r.table_name for r in rows} >= {"click_log", "kv_commands"}
