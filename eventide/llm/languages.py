@@ -10,7 +10,6 @@ strings are matrix products over a batch of texts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ BUCKETS, LONGEST = 16_384, 3
 TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 300, 24
 RIDGE = 1e-2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts_: list[str]) -> np.ndarray:
@@ -60,7 +58,7 @@ class LanguageModel:
         margins = kernel(presence([t or "" for t in texts_]), self.landmarks.astype(np.float32)) @ self.weights
         best = margins.argmax(axis=1)
         score = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
-        letters = [bool(t and _LETTER.search(t)) for t in texts_]
+        letters = [any(map(str.isalpha, t or "")) for t in texts_]
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)],
                 [float(s) if ok else 0.0 for s, ok in zip(score, letters, strict=True)])
 

@@ -121,7 +121,7 @@ def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = languages.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
     assert got.where("lang_pred = lang").count() >= 0.95 * got.count() > 0
-    odd = languages.identify_languages(table(spark, [None, "", "123 --", "the of and"]), languages.train_languages(docs)).orderBy("doc_id").collect()
+    odd = languages.identify_languages(table(spark, [None, "", "12 -- ½ ² Ⅷ", "the of and"]), languages.train_languages(docs)).orderBy("doc_id").collect()
     assert [r.lang_pred for r in odd] == ["und", "und", "und", "en"] and all(0 <= r.score <= 1 for r in odd)
     assert {r.lang_pred for r in languages.language_report(table(spark, ["a", "b"])).collect()} == {"und"}
 
