@@ -59,10 +59,14 @@ def int_block(c: str | Column, grain: int) -> Column:
     return F.floor(c / F.lit(grain)).cast("bigint")
 
 
-def score_block(c: str | Column, width: float) -> Column:
-    """Block number of a numeric order column: floor(c / width), monotone in c."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.floor(c / F.lit(width)).cast("bigint")
+def with_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_blk`, blocks of about equal size cut from (keys, order) by sampling.
+
+    For orders without a natural grain, such as scores that many rows share:
+    later order columns cut ties. The result is written once, so that the
+    blocks stay the same however often it is read.
+    """
+    return cut_lineage(df.repartitionByRange(*keys, *order).withColumn(BLK, F.spark_partition_id().cast("bigint")))
 
 
 HOT_ROWS_CONF = "eventide.scan.hotRows"

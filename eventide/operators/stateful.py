@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.scan import BLK, _order_cols, lag_in_order, with_block
+from eventide.operators.scan import BLK, HotKeyBlocks, _order_cols, lag_in_order, running, with_block
+from eventide.session import cut_lineage
 
 
 def consecutive_alert(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -30,24 +31,26 @@ def consecutive_alert(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     block: Column, value: str, out: str = "levels") -> DataFrame:
-    """Ascending array of the distinct values of the key up to and including each row."""
+                     block: Column | HotKeyBlocks, value: str, out: str = "levels") -> DataFrame:
+    """Ascending array of the distinct values of the key up to and including each row.
+
+    The array only changes where a value occurs for the first time, so one
+    array is built per first occurrence. Rows find theirs by the number of
+    first occurrences so far, a running maximum. Null values add nothing;
+    rows before the first value get an empty array.
+    """
     keys = list(keys)
-    part = [*keys, BLK]
-    d = with_block(df, keys, block)
-    w = (Window.partitionBy(*part).orderBy(*_order_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = d.withColumn("_local", F.collect_set(value).over(w))
-    members = d.select(*part, F.col(value).alias("_v")).distinct()
-    wp = (Window.partitionBy(*keys).orderBy(BLK)
-          .rangeBetween(Window.unboundedPreceding, -1))
-    prior = (members.withColumn("_prior", F.collect_set("_v").over(wp))
-             .groupBy(*part).agg(F.first("_prior").alias("_prior")))
-    j = local.join(prior, on=part, how="left")
-    merged = F.array_sort(F.array_union(F.col("_local"),
-                                        F.coalesce(F.col("_prior"), F.array().cast(
-                                            T.ArrayType(d.schema[value].dataType)))))
-    return j.withColumn(out, merged).drop("_local", "_prior", BLK)
+    firsts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
+              .agg(F.min(F.struct(*order)).alias("_at")))
+    so_far = Window.partitionBy(*keys).orderBy("_at", "_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = cut_lineage(firsts.select(*keys, "_at", F.count(F.lit(1)).over(so_far).alias("_change"),
+                                        F.array_sort(F.collect_list("_value").over(so_far)).alias(out)))
+    marks = changes.select(*keys, *[F.col(f"_at.{o}").alias(o) for o in order], "_change", F.lit(True).alias("_mark"))
+    rows = running(df.unionByName(marks, allowMissingColumns=True), keys, order, block,
+                   {"_seen": ("max", F.col("_change"))}, peers=True).where(F.col("_mark").isNull()).drop("_change", "_mark")
+    arrays = changes.select(*keys, F.col("_change").alias("_seen"), out)
+    none = F.array().cast(T.ArrayType(df.schema[value].dataType))
+    return rows.join(arrays, [*keys, "_seen"], "left").withColumn(out, F.coalesce(out, none)).drop("_seen")
 
 
 def running_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -30,18 +30,17 @@ def sensor_csv_to_json_from(spark: SparkSession, csv_path: str, json_path: str,
     return out
 
 
-def click_minute_files(spark: SparkSession, data_dir: str, out: str | None = None,
-                       trigger: dict | None = None, max_records_per_file: int = 100_000) -> DataFrame:
+def click_minute_files(spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict | None = None,
+                       max_bytes: int = 10 << 20, prefix: str = "clicks") -> DataFrame:
     """Stream clicks into one text folder per arrival minute; return what the folders hold.
 
-    Files roll at `max_records_per_file` lines and at every trigger (10 s by
-    default when running continuously), so no file stays open longer.
+    Files roll at `max_bytes` and at every trigger (10 s by default when
+    running continuously), so no file stays open longer.
     """
     folder = out or job_folder(spark, "click_minute_files")
     clicks = minute_lines(stream_table(spark, data_dir, "click_log"))
-    q = files.stream_bucketed_text(clicks, f"{folder}/text", f"{folder}/checkpoint",
-                                   max_records_per_file=max_records_per_file,
-                                   trigger=trigger or {"availableNow": True})
+    q = files.stream_sized_text(clicks, f"{folder}/text", f"{folder}/checkpoint", max_bytes, prefix,
+                                trigger or {"availableNow": True})
     q.awaitTermination()
     return files.read_bucketed_text(spark, f"{folder}/text")
 

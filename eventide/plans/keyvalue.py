@@ -19,7 +19,6 @@ from eventide.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
 BASE_SET = "tags:00:0"
-SCORE_BAND = 10.0
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,12 +344,10 @@ def kv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.when(F.col("_r.op") == "ZADD", F.col("_r.score")).otherwise(F.lit(0.0))
     present = (F.col("_r.op") == "ZADD") | F.col("_inc").isNotNull()
     s = s.where(present).withColumn("score", base + F.coalesce(F.col("_inc"), F.lit(0.0)))
-    # Ranks are positions in (score, member) order per board, computed with a
-    # block scan over score bands so that a board with very many members is
-    # spread over tasks; the member count per board is a plain aggregate.
-    s = s.select("key", "member", "score")
-    ranked = scan.running(s, ["key"], ["score", "member"], scan.score_block("score", SCORE_BAND),
-                          {"_pos": ("count", F.lit(1))})
+    # Ranks are positions in (score, member) order per board. Blocks are cut from
+    # that order, so a large board is spread over tasks even if all scores are equal.
+    s = scan.with_range_blocks(s.select("key", "member", "score"), ["key"], ["score", "member"])
+    ranked = scan.running(s, ["key"], ["score", "member"], F.col(scan.BLK), {"_pos": ("count", F.lit(1))})
     sizes = s.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
     out = ranked.join(sizes, "key").withColumn("rank", (F.col("_pos") - 1).cast("bigint"))
     return out.select("key", "member", "score", "rank",

@@ -304,3 +304,53 @@ def test_bucketed_text_round_trip(spark, scratch_dir):
     files.write_bucketed_text(df, path, max_records_per_file=1)
     back = files.read_bucketed_text(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_files_are_cut_by_size(spark, scratch_dir):
+    from eventide.sinks import files
+    rows = [(None if i % 7 == 0 else f"m{i % 3}", None if i % 50 == 0 else "é" * (i % 40)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "bucket string, line string").repartition(5)
+    path = os.path.join(scratch_dir, "sized")
+    for _ in range(2):  # the second write replaces the first
+        files.write_sized_text(df, path, batch_id=4, max_bytes=2000, prefix="clicks")
+    files.write_sized_text(df.limit(0), path, batch_id=5)
+    back = files.read_bucketed_text(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(((b, v or "") for b, v in rows), key=str)
+    written = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".txt")]
+    sizes = [os.path.getsize(f) for f in written]
+    assert all(os.path.basename(f).startswith("clicks-") for f in written)
+    assert max(sizes) <= 2000 and len(sizes) <= 1.1 * sum(sizes) / 1900 + 8
+
+
+def test_lookup_fetches_only_the_keys_it_meets(spark, scratch_dir):
+    from eventide.sources.jdbc import read_matching
+    url = f"jdbc:derby:{scratch_dir}/lookup;create=true"
+    jdbc.execute(spark, url, ["CREATE TABLE SITES (SENSOR_ID VARCHAR(20), SITE VARCHAR(20))",
+                              "INSERT INTO SITES VALUES ('a', 'north'), ('b', 'south'), ('c', NULL)"])
+    facts = spark.createDataFrame([("a",), ("a",), ("c",), ("x",), (None,), ("y" * 500,)], "sensor_id string")
+    found = read_matching(spark, url, "SITES", "sensor_id", facts)
+    assert sorted(map(tuple, found.collect())) == [("a", "north"), ("c", None)]
+    tables = jdbc.execute(spark, url, [], query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
+    assert tables == [("SITES",)]
+    assert read_matching(spark, url, "SITES", "sensor_id", facts.limit(0)).count() == 0
+
+
+def test_blocks_split_equal_scores(spark):
+    board = spark.range(4000).select(F.lit("b").alias("key"), F.col("id").cast("string").alias("member"), F.lit(1.0).alias("score"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        blocks = scan.with_range_blocks(board, ["key"], ["score", "member"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = [r["count"] for r in blocks.groupBy(scan.BLK).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    ranked = scan.running(blocks, ["key"], ["score", "member"], F.col(scan.BLK), {"pos": ("count", F.lit(1))})
+    assert [r.member for r in ranked.orderBy("pos").collect()] == sorted(map(str, range(4000)))
+
+
+def test_running_distinct_with_ties_and_nulls(spark):
+    rows = [("a", 1, None), ("a", 2, 7), ("a", 2, 7), ("a", 3, 3), ("a", 4, None), ("b", 1, 9)]
+    df = spark.createDataFrame(rows, "k string, t long, v int")
+    got = stateful.running_distinct(df, ["k"], ["t"], scan.int_block("t", 2), "v", out="seen")
+    assert sorted((r.k, r.t, r.seen) for r in got.collect()) == [
+        ("a", 1, []), ("a", 2, [7]), ("a", 2, [7]), ("a", 3, [3, 7]), ("a", 4, [3, 7]), ("b", 1, [9])]

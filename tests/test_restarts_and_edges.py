@@ -49,7 +49,7 @@ def test_database_delivery_goes_on_after_a_restart(spark, scratch_dir, monkeypat
     monkeypatch.setattr(connectors.jdbc, "prepare", lambda *a: None)
     monkeypatch.setattr(connectors.jdbc, "append_batch_once", append_once)
     monkeypatch.setattr(connectors.jdbc, "append_batch", lambda _, batch, *a: rows.extend(map(tuple, batch.collect())))
-    monkeypatch.setattr(connectors, "read_jdbc", lambda spark, *a: spark.createDataFrame(rows, "user_name string, url string, ts long"))
+    monkeypatch.setattr(connectors, "read_jdbc", lambda spark, *a, **k: spark.createDataFrame(rows, "user_name string, url string, ts long"))
     for name in ("click_db_sink", "click_db_exactly_once"):
         folder = f"{scratch_dir}/{name}"
         rows.clear()
