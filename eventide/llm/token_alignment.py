@@ -14,8 +14,9 @@ Repeated and null doc_ids are kept, a row for each row.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,10 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
 
     A group is (first A token, A end, first B token, B end), ends exclusive.
     """
-    a_at = {end: k for k, end in enumerate(accumulate(a), 1)}
-    b_at = {end: k for k, end in enumerate(accumulate(b), 1)}
+    a_at = dict(zip(accumulate(a, initial=0), count()))
+    b_at = dict(zip(accumulate(b, initial=0), count()))
     common = sorted(a_at.keys() & b_at.keys())
-    return [(a_at.get(s, 0), a_at[e], b_at.get(s, 0), b_at[e]) for s, e in zip([0, *common], common)]
+    return [(a_at[s], a_at[e], b_at[s], b_at[e]) for s, e in pairwise(common)]
 
 
 def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
@@ -69,21 +70,27 @@ class Aligner:
         self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in known.get_vocab(with_added_tokens=False).items()}
         self.b_bytes = PieceDecoder(model).bytes
         self.a, self.b = ByteLevelCoder(known), load_model(model)
+        self.names = list(map(str, range(max(*self.a_bytes, len(self.b_bytes)) + 1)))
         self.words = Remembered(self._word, WORDS_KEPT)
 
     def _word(self, word: str) -> tuple | None:
         """Groups as text, packed links, and the numbers of A tokens, B tokens and groups."""
         spaced = " " + word
         a, b = self.a(spaced), self.b.encode(word)
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != spaced.encode() or b"".join(b_bytes) != spaced.encode():
+        a_bytes, b_bytes = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
+        if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
             return None
+        name = self.names.__getitem__
         a_sizes, b_sizes = list(map(len, a_bytes)), list(map(len, b_bytes))
         groups, links = [], []
         for a0, a1, b0, b1 in align(a_sizes, b_sizes):
-            groups.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
-            links += [a[a0 + i] * BASE + b[b0 + j] for i, j in overlaps(a_sizes[a0:a1], b_sizes[b0:b1])]
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b), len(groups)
+            own_a, own_b = a[a0:a1], b[b0:b1]
+            groups.append(f"{','.join(map(name, own_a))}|{','.join(map(name, own_b))}")
+            if len(own_a) == 1 or len(own_b) == 1:  # a token that fills its group overlaps all others
+                links += [i * BASE + j for i in own_a for j in own_b]
+            else:
+                links += [own_a[i] * BASE + own_b[j] for i, j in overlaps(a_sizes[a0:a1], b_sizes[b0:b1])]
+        return ";".join(groups), array("q", links).tobytes(), len(a), len(b), len(groups)
 
     def __call__(self, text: str) -> tuple[str, np.ndarray, int, int, int]:
         # SentencePiece encodes an empty word to nothing, though it puts a space before others.
