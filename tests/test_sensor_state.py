@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -52,3 +54,43 @@ def test_idle_sensors_leave_no_state(spark, scratch_dir, odd):
     sensor_state.run_expiring_sum(spark, data, workdir=workdir, max_files=1)
     state = spark.read.format("statestore").option("stateVarName", "sum").load(f"{workdir}/checkpoint")
     assert [r.sensor_id for r in state.select("key.sensor_id").collect()] == ["busy"]
+
+
+class Memory:
+    """State of one sensor kept in a dict."""
+
+    def __init__(self):
+        self.values = {}
+
+    def getMapState(self, name, *schemas):
+        return self
+
+    getValueState = getMapState
+
+    def exists(self):
+        return None in self.values
+
+    def get(self):
+        return self.values[None]
+
+    def update(self, value):
+        self.values[None] = value
+
+    def getValue(self, slot):
+        return self.values.get(slot)
+
+    def updateValue(self, slot, value):
+        self.values[slot] = value
+
+
+def test_busy_sensor_takes_linear_time():
+    """150,000 made-up levels of one sensor within ten minutes; comparing each with all others would take minutes."""
+    n = 150_000
+    alerts = sensor_state.LevelAlerts(10)
+    alerts.init(Memory())
+    rows = pd.DataFrame({"kind": "reading", "sensor_id": "busy", "id": range(n), "at": range(0, 4_000 * n, 4_000), "ts": [i * 4 for i in range(n)],
+                         "vc": [12 if i % 3 else 5 for i in range(n)], "name": None})
+    start = time.process_time()
+    out = pd.concat([part for part in alerts.handleInputRows(("busy",), iter([rows]), None) if len(part)])
+    assert time.process_time() - start < 20
+    assert sorted(out["id"]) == list(range(2, n, 3)) and not out["gone"].any()
