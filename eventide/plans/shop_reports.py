@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import HotKeyBlocks, lag_in_order, running
+from eventide.operators.scan import HotKeyBlocks, running
 from eventide.plans import clicks
 from eventide.session import cut_lineage
 from eventide.sinks.outputs import delivered
@@ -76,9 +76,12 @@ def page_transitions(spark: SparkSession, data_dir: str, gap_ms: int = 5000) ->
     A page is a URL without its query. A gap of more than `gap_ms` ends a session.
     """
     seen = clicks.click_dedup_redelivered(spark, data_dir).where("user_name is not null and url is not null")
-    seen = seen.select("user_name", "ts", "click_id", F.substring_index("url", "?", 1).alias("to_page"))
-    steps = lag_in_order(seen, ["user_name"], ["ts", "click_id"], HotKeyBlocks("ts", 10, timestamp=False), 1, {"to_page": "from_page", "ts": "_before"})
-    steps = steps.where(F.col("ts") - F.col("_before") <= gap_ms)
+    seen = seen.select("user_name", F.struct("ts", "click_id", F.substring_index("url", "?", 1).alias("page")).alias("click"))
+    sizes = clicks.clicks(spark, data_dir).where("user_name is not null").select("user_name", F.struct("ts").alias("click"))
+    steps = running(seen, ["user_name"], ["click"], HotKeyBlocks("click.ts", 10, timestamp=False, sizes=sizes),
+                    {"before": ("max", F.col("click"))}, earlier=True)
+    steps = steps.where(F.col("click.ts") - F.col("before.ts") <= gap_ms).select(
+        "user_name", F.col("before.page").alias("from_page"), F.col("click.page").alias("to_page"))
     per_user = steps.groupBy("from_page", "to_page", "user_name").agg(F.count("*").alias("n"))
     pairs = cut_lineage(per_user.groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"), F.count("*").alias("users")))
     totals = pairs.groupBy("from_page").agg(F.sum("transitions").alias("_all"))

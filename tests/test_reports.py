@@ -9,6 +9,7 @@ from urllib.parse import unquote_to_bytes
 import pandas as pd
 import pytest
 
+from eventide.operators import scan
 from eventide.plans import clicks, sensor_reports, shop_reports
 from eventide.sinks.outputs import delivered
 
@@ -69,3 +70,22 @@ def test_outputs_are_delivered_apart(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "b"), (3, None)]
     assert {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()} == {"label=a", "label=b", "label=__HIVE_DEFAULT_PARTITION__"}
     assert delivered(rows.where("id > 9"), "label", "apart").count() == 0
+
+
+@pytest.fixture()
+def busy_user(spark, scratch_dir):
+    """Made-up clicks of one busy user, a page every second, and three orders."""
+    seen = spark.range(400).selectExpr("id AS click_id", "'ann' AS user_name", "concat('/p', id % 3, '?n=', id) AS url", "id * 1000 AS ts", "timestamp_millis(id * 1000) AS recv_ts")
+    seen.write.parquet(f"{scratch_dir}/click_log.parquet")
+    orders = spark.range(3).selectExpr("concat('o', id) AS order_id", "'ann' AS user_name", "1.0D AS amount", "id * 100000 AS ts")
+    orders.write.parquet(f"{scratch_dir}/shop_orders.parquet")
+    return scratch_dir
+
+
+def test_transitions_set_no_clicks_aside(spark, busy_user, monkeypatch):
+    """Finding each click's predecessor writes only where the busy user's blocks begin."""
+    aside = []
+    monkeypatch.setattr(scan, "cut_lineage", lambda df: aside.append(df.count()) or df)
+    got = shop_reports.page_transitions(spark, busy_user).collect()
+    assert {(r.from_page, r.to_page, r.transitions, r.users, r.share) for r in got} == {("/p0", "/p1", 133, 1, 1.0), ("/p1", "/p2", 133, 1, 1.0), ("/p2", "/p0", 133, 1, 1.0)}
+    assert aside == [1]
