@@ -22,8 +22,9 @@ def order_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = clicks.validate_clicks(clicks.click_dedup_redelivered(spark, data_dir)).where("status = 'accepted'")
     seen = valid.select("user_name", "ts", F.lit(0).alias("_kind"), F.struct("ts", "click_id", "url").alias("_click"))
     both = orders.withColumn("_kind", F.lit(1)).unionByName(seen, allowMissingColumns=True)
+    sizes = clicks.clicks(spark, data_dir).select("user_name", "ts").unionByName(read_table(spark, data_dir, "shop_orders").select("user_name", "ts"))
     # At equal times clicks come first, so they count for the order.
-    out = running(both, ["user_name"], ["ts", "_kind"], HotKeyBlocks("ts", 10, timestamp=False),
+    out = running(both, ["user_name"], ["ts", "_kind"], HotKeyBlocks("ts", 10, timestamp=False, sizes=sizes),
                   {"clicks_before": ("count", F.col("_click")), "_last": ("max", F.col("_click"))}, peers=True)
     return out.where("_kind = 1").select("order_id", "user_name", "amount", F.col("ts").alias("order_ts"), "clicks_before",
                                          F.col("_last.url").alias("last_url"), F.col("_last.ts").alias("last_click_ts"))

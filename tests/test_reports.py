@@ -89,3 +89,12 @@ def test_transitions_set_no_clicks_aside(spark, busy_user, monkeypatch):
     got = shop_reports.page_transitions(spark, busy_user).collect()
     assert {(r.from_page, r.to_page, r.transitions, r.users, r.share) for r in got} == {("/p0", "/p1", 133, 1, 1.0), ("/p1", "/p2", 133, 1, 1.0), ("/p2", "/p0", 133, 1, 1.0)}
     assert aside == [1]
+
+
+def test_busy_buyers_are_found_in_the_raw_tables(spark, busy_user, monkeypatch):
+    """Counting rows per user reads the tables as they are, without picking first deliveries again."""
+    plans = []
+    monkeypatch.setattr(scan, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    got = shop_reports.order_click_attribution(spark, busy_user).collect()
+    assert {(r.order_id, r.clicks_before, r.last_url) for r in got} == {("o0", 1, "/p0?n=0"), ("o1", 101, "/p1?n=100"), ("o2", 201, "/p2?n=200")}
+    assert len(plans) == 1 and "Aggregate [click_id" not in plans[0]
