@@ -89,3 +89,9 @@ def test_junk_times_leave_blocks_even(spark):
     sizes = HotKeyBlocks("t", 1, hot_rows=1000, timestamp=False, block_rows=100).apply(rows, ["k"]).groupBy("k", "_blk").count().collect()
     assert max(r["count"] for r in sizes) <= 200
     assert len([r for r in sizes if r.k != "a"]) == 2
+
+
+def test_database_folder_below_a_file_uri(monkeypatch):
+    """The embedded database opens paths, while a checkpoint folder may be named by a URI."""
+    monkeypatch.setattr(connectors, "job_folder", lambda spark, name: f"file:///shared/{name}-1")
+    assert connectors.default_url(None, "clicks") == "jdbc:derby:/shared/clicks-1/db;create=true"
