@@ -1,22 +1,23 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-The words of the corpus are encoded in Spark: every substring of a word, up to
-the longest piece, is joined to the table of pieces; the matches of a word are
-the edges of its lattice, and a fold over them (a Viterbi pass) keeps the path
-that the model's merges would take. Merging is greedy, so a path is the right
-one exactly if no two neighbouring pieces would have been merged across their
-border; each piece carries what that check needs, its outermost parts at every
-stage of its own merging.
-
-The lattice covers the `VOCABULARY` most frequent words, a table of bounded
-size that every task gets. Rarer and very long words, words with characters
-outside the model and runs of spaces are encoded by the sentencepiece library
-where they occur; the ids are the same either way.
+All words of the corpus are encoded in Spark. Texts are cut wherever no piece of
+the model holds both neighbouring characters, since no merge can cross such a
+place. Every substring of a part, up to the longest piece, is joined to the table
+of pieces; the matches are the edges of the part's lattice, and a fold over them
+keeps the path that the model's merges take. Merging is greedy, so the fold goes
+through the edges in the order of the merges, which each piece knows from its own
+merging, and takes those that join two parts of the path so far.
+
+Documents are dealt into shares of bounded size. Each share asks for the ids of
+its distinct parts, each distinct part gets one lattice, and the ids go back to
+the shares that asked. Unknown characters are written as bytes. Only runs of over
+`LONGEST_WORD` characters without any cut are left to the sentencepiece library.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_batches, texts
+from eventide.llm.common import BATCH_ROWS, map_batches, texts
 from eventide.llm.words import Remembered, split_words
 
 SPACE = "▁"
-VOCABULARY = 50_000
-#: Characters of the longest word that is given a lattice.
+#: Characters of the longest part that is given a lattice; the fold has one bit for each.
 LONGEST_WORD = 64
 LATTICE_TASKS = 64
+#: Characters of the texts that share one list of distinct parts.
+SHARE_CHARS = 32_000_000
 #: Words whose ids a worker remembers; when full it starts afresh.
 WORDS_KEPT = 1_500_000
 
@@ -41,82 +43,127 @@ def load_model(data: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=data)
 
 
-def _borders(piece: str, score: dict[str, float]) -> tuple[list, list] | None:
-    """Leftmost and rightmost part of the piece at each stage of merging it: (length, score of the merge that ends it)."""
-    parts, left, right = list(piece), [], []
+@cache
+def plain_pieces(data: bytes) -> dict[str, int]:
+    """Pieces that stand for text, with their ids."""
+    known = load_model(data)
+    return {known.id_to_piece(i): i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_byte(i) or known.is_unknown(i))}
+
+
+@cache
+def neighbours(data: bytes) -> frozenset[str]:
+    """Pairs of characters that stand side by side in some piece."""
+    return frozenset(pair for piece in plain_pieces(data) for pair in map(add, piece, piece[1:]))
+
+
+def cut(word: str, joined: frozenset[str]) -> list[str]:
+    """The word's parts that no merge can cross."""
+    pairs = list(map(add, word, word[1:]))
+    if joined.issuperset(pairs):
+        return [word]
+    ends = [i for i, pair in enumerate(pairs, 1) if pair not in joined]
+    return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
+
+
+def marked(word: str) -> str:
+    """A word as the model sees it: with the space before it, and space marks for spaces."""
+    return SPACE + word.replace(" ", SPACE)
+
+
+def _merging(piece: str, score: dict[str, float], rank: dict[float, int]) -> tuple[int, list[int]] | None:
+    """Where the piece's last merge joins it, and its turn among all merges.
+
+    The best-ranking merge comes first, of equal ones the leftmost. A merge waits
+    for the last of those inside its piece and then comes at once if it goes
+    before that one. The turn lists these waits, each as rank and place in one
+    number; turns compare like words in a dictionary.
+    """
+    parts, waits, size = list(piece), [], 0
     while len(parts) > 1:
         merged = [score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
         k = int(np.argmax(merged))
         if merged[k] == -np.inf:
             return None  # the merges never lead to this piece
-        if k == 0:
-            left.append((len(parts[0]), merged[k]))
-        if k == len(parts) - 2:
-            right.append((len(parts[-1]), merged[k]))
+        wait = rank[merged[k]] * LONGEST_WORD + sum(map(len, parts[:k]))
+        while waits and waits[-1] < wait:
+            waits.pop()
+        waits.append(wait)
+        size = len(parts[k])
         parts[k: k + 2] = [parts[k] + parts[k + 1]]
-    return [*left, (len(piece), -np.inf)], [*right, (len(piece), -np.inf)]
+    return size, waits
 
 
 def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
-    """The model's mergeable pieces: piece, id, score and the parts at their borders."""
-    known = load_model(model)
-    plain = [i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_byte(i) or known.is_unknown(i))]
-    score = {p: known.get_score(i) for i in plain if not (p := known.id_to_piece(i)).startswith(SPACE * 2)}
-    rows = [(p, known.piece_to_id(p), s, *b) for p, s in score.items() if (b := _borders(p, score))]
-    part = "array<struct<size:int,until:double>>"
-    return spark.createDataFrame(rows, f"piece string, id int, score double, left {part}, right {part}")
+    """The model's mergeable pieces: piece, id, turn, and the borders that its merge needs, one bit each."""
+    known, ids = load_model(model), plain_pieces(model)
+    score = {p: known.get_score(i) for p, i in ids.items()}
+    rank = {s: r for r, s in enumerate(sorted(set(score.values()), reverse=True), 1)}
+    rows = []
+    for piece, i in ids.items():
+        if merging := _merging(piece, score, rank):
+            size, turn = merging
+            ends = 1 | 1 << len(piece)
+            rows.append((piece, i, turn[0] if turn else 0, turn[1:] or None, (2 << len(piece)) - 1, ends, ends | 1 << size if size else 0))
+    return spark.createDataFrame(rows, "piece string, id int, turn long, later array<long>, span long, ends long, joins long")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """word and its ids, for each of the distinct words that pieces can cover."""
+    """The rows of distinct words of up to `LONGEST_WORD` characters that pieces can cover, with their ids."""
+    others = [c for c in words.columns if c != "word"]
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    # Few rows but much work in each: spread them whatever their size in bytes.
-    starts = words.repartition(LATTICE_TASKS, "word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("at"))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at") + 1))
-    parts = starts.select("word", (F.col("at") - 1).alias("at"), F.explode(sizes).alias("size"))
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
+    parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
     parts = parts.withColumn("piece", F.substring("word", F.col("at") + 1, F.col("size")))
-    edge = F.struct((F.col("at") + F.col("size")).alias("end"), "at", "id", "score", "left", "right")
-    lattice = parts.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    def would_merge(before, after):
-        """Some piece across the border would have been merged before both sides took their final form."""
-        across = lambda e: ((e["at"] < after["at"]) & (e["end"] > after["at"])
-                            & F.exists(before["right"], lambda p: (p["size"] == after["at"] - e["at"]) & (e["score"] > p["until"]))
-                            & F.exists(after["left"], lambda p: (p["size"] == e["end"] - after["at"]) & (e["score"] >= p["until"])))
-        return F.exists("edges", across)
+    # The border before the first character always stands and has no bit.
+    placed = lambda c: F.when(F.col("at") == 0, F.shiftright(c, 1)).otherwise(F.call_function("shiftleft", F.col(c), F.col("at") - 1)).alias(c)
+    later = F.transform("later", lambda t: t + F.col("at")).alias("later")
+    edge = F.struct((F.col("turn") + F.col("at")).alias("turn"), later, "at", "id", placed("span"), placed("ends"), placed("joins")).alias("edge")
+    edges = parts.join(F.broadcast(pieces), "piece").select("word", edge, (F.col("size") == 1).cast("int").alias("known"), *others)
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.sum("known").alias("known"), *[F.first(c).alias(c) for c in others])
 
-    def step(path, edge):
-        """Keep the edge if it continues the path that ends where it starts."""
-        fits = (edge["at"] == 0) | F.exists(path, lambda p: (p["end"] == edge["at"]) & ~would_merge(p, edge))
-        return F.when(fits, F.concat(path, F.array(edge))).otherwise(path)
+    def step(borders, edge):
+        """Take the edge if it joins two neighbouring parts of the path: their common border goes."""
+        return F.when(borders.bitwiseAND(edge["span"]) == edge["joins"], borders.bitwiseXOR(edge["joins"].bitwiseXOR(edge["ends"]))).otherwise(borders)
 
-    def back(done, edge):
-        """Walk back from the end of the word."""
-        return F.when(edge["end"] == done["at"], F.struct(edge["at"].alias("at"), F.concat(F.array(edge["id"]), done["ids"]).alias("ids"))).otherwise(done)
+    def pieces_between(borders):
+        """The edges that run from one remaining border to the next, in order."""
+        taken = F.filter("edges", lambda e: borders.bitwiseAND(e["span"]) == e["ends"])
+        return F.sort_array(F.transform(taken, lambda e: F.struct(e["at"].alias("at"), e["id"].alias("id"))))
 
-    none = F.filter("edges", lambda e: F.lit(False))
-    kept = lattice.select("word", F.reverse(F.aggregate("edges", none, step)).alias("path"))
-    end = F.struct(F.length("word").alias("at"), F.array().cast("array<int>").alias("ids"))
-    return kept.select("word", F.aggregate("path", end, back).alias("done")).where("done.at = 0").select("word", "done.ids")
+    path = F.aggregate("edges", F.lit(-1).cast("long"), step, pieces_between)
+    return lattice.where(F.col("known") == F.length("word")).select("word", path["id"].alias("ids"), *others)
 
 
-def frequent_words(docs: DataFrame, n: int = VOCABULARY) -> DataFrame:
+def frequent_words(docs: DataFrame, n: int) -> DataFrame:
     """The n most frequent space-separated words of the texts, each with its leading space mark."""
     split = texts(docs).select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
     return split.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
 class PieceEncoder:
-    """Ids of whole texts from the ids of their words, without the space that the model puts before each."""
+    """Ids of whole texts from the ids of their parts."""
 
-    def __init__(self, model: bytes, words: dict[str, bytes]):
-        known = load_model(model)
-        self.words = Remembered(lambda word: np.array(known.encode(word), np.int32).tobytes(), WORDS_KEPT, words)
+    def __init__(self, model: bytes, parts: dict[str, bytes]):
+        self.known, self.joined, self.parts = load_model(model), neighbours(model), parts
+        self.words = Remembered(lambda word: b"".join(map(self._part, cut(marked(word), self.joined))), WORDS_KEPT)
+
+    def _part(self, part: str) -> bytes:
+        if part in self.parts:
+            return self.parts[part]
+        if len(part) == 1 and self.known.piece_to_id(part) == self.known.unk_id():
+            ids = [self.known.piece_to_id(f"<0x{b:02X}>") for b in part.encode()]
+        else:  # the line end keeps the model from putting a space before the part
+            ids = self.known.encode("\n" + part)[2:]
+        return np.array(ids, np.int32).tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
-        # The character that the model writes for a space is a space to it.
-        words = split_words(text.replace(SPACE, " ")) if text else []
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words_of(text))), np.int32)
+
+
+def words_of(text: str) -> list[str]:
+    """The text's words without the space that the model puts before each."""
+    # The character that the model writes for a space is a space to it.
+    return split_words(text.replace(SPACE, " ")) if text else []
 
 
 class PieceDecoder:
@@ -138,22 +185,41 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     An empty text has no ids. The model writes the character ▁ as a space, so
     texts that hold it don't come back unchanged.
     """
-    spark = docs.sparkSession
-    rows = encode_words(frequent_words(docs), piece_table(spark, model)).collect()  # VOCABULARY at most
-    shared = spark.sparkContext.broadcast((model, {r["word"][1:]: np.array(r["ids"], np.int32).tobytes() for r in rows}))
-    coders: list = []
-
-    def run(part: pa.RecordBatch) -> dict:
-        if not coders:
-            coders.extend([PieceEncoder(*shared.value), PieceDecoder(shared.value[0])])
-        encode, decode = coders
-        source = part["text"].to_pylist()
-        ids = [encode(t) for t in source]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return {"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids])),
-                "same_text": [decode(i) == t for i, t in zip(ids, source, strict=True)]}
-
-    return map_batches(texts(docs), run, "doc_id long, ids array<int>, same_text boolean")
+    spark, rows = docs.sparkSession, texts(docs)
+    shares = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARE_CHARS
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
+    dealt = rows.withColumn("share", share).groupBy("share")
+    shared = spark.sparkContext.broadcast(model)
+
+    def parts_of(texts: pa.Table) -> pa.Table:
+        """The share's distinct parts."""
+        words: set[str] = set()
+        for text in texts["text"]:
+            words.update(words_of(text.as_py()))
+        joined = neighbours(shared.value)
+        parts = {part for word in words for part in cut(marked(word), joined) if len(part) <= LONGEST_WORD}
+        return pa.table({"word": pa.array(parts, pa.string()), "share": pa.repeat(texts["share"][0], len(parts))})
+
+    def encoded(texts: pa.Table, parts: pa.Table) -> pa.Table:
+        ids = parts["ids"].combine_chunks()
+        data, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        encode = PieceEncoder(shared.value, {w: data[a:b].tobytes() for w, a, b in zip(parts["word"].to_pylist(), ends, ends[1:], strict=False)})
+        decode = PieceDecoder(shared.value)
+        done = []
+        for part in texts.to_batches(max_chunksize=BATCH_ROWS):
+            source = part["text"].to_pylist()
+            found = [encode(t) for t in source]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            columns = [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found])),
+                       pa.array([decode(i) == t for i, t in zip(found, source, strict=True)], pa.bool_())]
+            done.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "same_text"]))
+        return pa.Table.from_batches(done, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("same_text", pa.bool_())]))
+
+    asked = dealt.applyInArrow(parts_of, "word string, share int")
+    # Short rows but much work in each: spread them whatever their size in bytes.
+    words = asked.repartition(max(LATTICE_TASKS, 4 * shares), "word").groupBy("word").agg(F.collect_list("share").alias("shares"))
+    answers = encode_words(words, piece_table(spark, model)).select("word", "ids", F.explode("shares").alias("share"))
+    return dealt.cogroup(answers.groupBy("share")).applyInArrow(encoded, "doc_id long, ids array<int>, same_text boolean")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -45,6 +46,30 @@ def test_documents(spark, model):
     assert sp.encode_documents(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
 
 
+def test_every_word_has_a_lattice(spark, model, monkeypatch):
+    """However many distinct words there are, and in whichever share of the documents."""
+    syllables = [a + b for a in "bdlmnprst" for b in "aeiou"]
+    words = ["".join(w) for w in itertools.islice(itertools.product(syllables, repeat=3), 60_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::40])) for i in range(40)], "doc_id long, text string")
+    asked, encode_words = [], sp.encode_words
+    monkeypatch.setattr(sp, "encode_words", lambda words, *rest: asked.append(words) or encode_words(words, *rest))
+    monkeypatch.setattr(sp, "SHARE_CHARS", 100_000, raising=False)
+    got = {r.doc_id: r.ids for r in sp.encode_documents(docs, model).collect()}
+    assert got == {r.doc_id: sp.load_model(model).encode(r.text) for r in docs.collect()}
+    assert {sp.SPACE + w for w in words} <= {r.word for r in asked[0].collect()}
+
+
+def test_runs_and_unknown_characters(spark, model):
+    """Runs of one character merge from the left; parts without a space before them keep their ids."""
+    known = sp.load_model(model)
+    runs = [c * n for c in (sp.SPACE, "=", "a", "-", "0") for n in (*range(1, 40), 63, 64)]
+    got = {r.word: r.ids for r in sp.encode_words(spark.createDataFrame([(w,) for w in runs], "word string"), sp.piece_table(spark, model)).collect()}
+    assert got == {w: known.encode("\n" + w)[2:] for w in runs}
+    encode = sp.PieceEncoder(model, {})
+    for text in ["😀", "a😀b", "\x00", "(x)\n\n    y = 'z'", "=" * 200, "end.\tNext"]:
+        assert encode(text).tolist() == known.encode(text), text
+
+
 def test_spaces(model):
     """Spaces at either end and the model's own space mark keep their tokens."""
     encode = sp.PieceEncoder(model, {})
