@@ -10,32 +10,42 @@ merging, and takes those that join two parts of the path so far.
 
 Documents are dealt into shares of bounded size. Each share asks for the ids of
 its distinct parts, each distinct part gets one lattice, and the ids go back to
-the shares that asked. Unknown characters are written as bytes. Only runs of over
-`LONGEST_WORD` characters without any cut are left to the sentencepiece library.
+the shares that asked. Texts and ids travel as compressed tables. Unknown
+characters are written as bytes. Only runs of over `LONGEST_WORD` characters
+without any cut are left to the sentencepiece library.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import cache
-from operator import add
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import BATCH_ROWS, map_batches, texts
-from eventide.llm.words import Remembered, split_words
+from eventide.llm.common import BATCH_ROWS, map_batches, map_stream, texts
+from eventide.llm.words import Remembered
 
 SPACE = "▁"
 #: Characters of the longest part that is given a lattice; the fold has one bit for each.
 LONGEST_WORD = 64
-LATTICE_TASKS = 64
+#: Up to this many lattice tasks, each share brings eight, so that a task holds few edges; later shares have fewer new parts and bring two.
+LATTICE_TASKS = 256
 #: Characters of the texts that share one list of distinct parts.
 SHARE_CHARS = 32_000_000
-#: Words whose ids a worker remembers; when full it starts afresh.
-WORDS_KEPT = 1_500_000
+#: Bytes of a partition's rows that are packed at once.
+PACK_BYTES = 32_000_000
+#: Bytes of the texts that are cut into parts at once.
+SLICE_BYTES = 2_000_000
+#: Parts without a lattice whose ids a worker remembers; when full it starts afresh.
+OTHERS_KEPT = 100_000
+IDS = pa.list_(pa.int32())
 
 
 @cache
@@ -51,23 +61,37 @@ def plain_pieces(data: bytes) -> dict[str, int]:
 
 
 @cache
-def neighbours(data: bytes) -> frozenset[str]:
-    """Pairs of characters that stand side by side in some piece."""
-    return frozenset(pair for piece in plain_pieces(data) for pair in map(add, piece, piece[1:]))
-
-
-def cut(word: str, joined: frozenset[str]) -> list[str]:
-    """The word's parts that no merge can cross."""
-    pairs = list(map(add, word, word[1:]))
-    if joined.issuperset(pairs):
-        return [word]
-    ends = [i for i, pair in enumerate(pairs, 1) if pair not in joined]
-    return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
-
-
-def marked(word: str) -> str:
-    """A word as the model sees it: with the space before it, and space marks for spaces."""
-    return SPACE + word.replace(" ", SPACE)
+def neighbours(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character, and for each two numbers whether some piece holds them side by side."""
+    pairs = {pair for piece in plain_pieces(data) for pair in pairwise(map(ord, piece))}
+    chars = sorted({c for pair in pairs for c in pair})
+    number = np.zeros(sys.maxunicode + 1, np.int32)
+    number[chars] = np.arange(1, len(chars) + 1)
+    joined = np.zeros((len(chars) + 1, len(chars) + 1), bool)
+    for a, b in pairs:
+        joined[number[a], number[b]] = True
+    return number, joined
+
+
+def marked(text: str) -> str:
+    """A text as the model sees it: with a space before it, and space marks for spaces."""
+    return SPACE + text.replace(" ", SPACE) if text else ""
+
+
+def cut(texts: list[str], model: bytes) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts' parts that no merge can cross, all in a row, and the places in that row where texts begin and end."""
+    number, joined = neighbours(model)
+    seen = list(map(marked, texts))
+    ends, whole = np.cumsum([0, *map(len, seen)]), "".join(seen)
+    chars = number[np.frombuffer(whole.encode("utf-32-le"), np.uint32)]
+    borders = np.ones(len(chars) + 1, bool)
+    borders[1:-1] = ~joined.ravel()[chars[:-1] * len(joined) + chars[1:]]
+    borders[ends] = True
+    at = np.flatnonzero(borders)
+    data = np.frombuffer(whole.encode(), np.uint8)
+    first_bytes = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    parts = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(first_bytes[at].astype(np.int32)), pa.py_buffer(data))
+    return parts, np.searchsorted(at, ends)
 
 
 def _merging(piece: str, score: dict[str, float], rank: dict[float, int]) -> tuple[int, list[int]] | None:
@@ -141,29 +165,33 @@ def frequent_words(docs: DataFrame, n: int) -> DataFrame:
 
 
 class PieceEncoder:
-    """Ids of whole texts from the ids of their parts."""
+    """Ids of whole texts from the ids of their parts.
 
-    def __init__(self, model: bytes, parts: dict[str, bytes]):
-        self.known, self.joined, self.parts = load_model(model), neighbours(model), parts
-        self.words = Remembered(lambda word: b"".join(map(self._part, cut(marked(word), self.joined))), WORDS_KEPT)
+    `parts` has the columns word and ids of the parts that have a lattice, or nothing.
+    """
 
-    def _part(self, part: str) -> bytes:
-        if part in self.parts:
-            return self.parts[part]
+    def __init__(self, model: bytes, parts: dict[str, pa.Array]):
+        self.model, self.known = model, load_model(model)
+        self.words, self.ids = parts.get("word", pa.array([], pa.string())), parts.get("ids", pa.array([], IDS)).cast(IDS)
+        self.others = Remembered(self._other, OTHERS_KEPT)
+
+    def _other(self, part: str) -> list[int]:
         if len(part) == 1 and self.known.piece_to_id(part) == self.known.unk_id():
-            ids = [self.known.piece_to_id(f"<0x{b:02X}>") for b in part.encode()]
-        else:  # the line end keeps the model from putting a space before the part
-            ids = self.known.encode("\n" + part)[2:]
-        return np.array(ids, np.int32).tobytes()
+            return [self.known.piece_to_id(f"<0x{b:02X}>") for b in part.encode()]
+        return self.known.encode("\n" + part)[2:]  # the line end keeps the model from putting a space before the part
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        parts, ends = cut(texts, self.model)
+        parts = parts.dictionary_encode()
+        found = pc.index_in(parts.dictionary, value_set=self.words)
+        others = [self.others[p] for p in parts.dictionary.filter(found.is_null()).to_pylist()]
+        place = found.fill_null(-1).to_numpy().copy()
+        place[place < 0] = np.arange(len(self.ids), len(self.ids) + len(others))
+        ids = pa.concat_arrays([self.ids, pa.array(others, IDS)]).take(pa.array(place[parts.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values)
 
     def __call__(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words_of(text))), np.int32)
-
-
-def words_of(text: str) -> list[str]:
-    """The text's words without the space that the model puts before each."""
-    # The character that the model writes for a space is a space to it.
-    return split_words(text.replace(SPACE, " ")) if text else []
+        return self.encode([text]).values.to_numpy()
 
 
 class PieceDecoder:
@@ -174,9 +202,51 @@ class PieceDecoder:
         byte = lambda i: bytes([int(known.id_to_piece(i)[3:5], 16)])
         self.bytes = [byte(i) if known.is_byte(i) else b"" if known.is_control(i) else known.id_to_piece(i).replace(SPACE, " ").encode()
                       for i in range(known.get_piece_size())]
-
-    def __call__(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
+        self.pieces = pa.array(self.bytes, pa.binary())
+
+    def __call__(self, ids: pa.ListArray) -> list[str]:
+        """One text for each sequence; a null one gives an empty text."""
+        pieces = self.pieces.take(ids.flatten())
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+        at = np.cumsum([0, *pc.binary_length(pieces).to_numpy()])[ends].tolist()
+        data = memoryview(pieces.buffers()[2] or b"")
+        return [str(data[a:b], "utf-8", "replace").removeprefix(" ") for a, b in pairwise(at)]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches in order, joined to tables of about `size` bytes."""
+    kept, held = [], 0
+    for batch in batches:
+        kept.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.Table.from_batches(kept).combine_chunks()
+            kept, held = [], 0
+    if kept:
+        yield pa.Table.from_batches(kept).combine_chunks()
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows as compressed tables, each with rows of one share: they take far less room on their way than single rows."""
+    def pack(table: pa.Table) -> dict:
+        table = table.sort_by("share")
+        shares, starts = np.unique(table["share"].to_numpy(), return_index=True)
+        table, data = table.drop_columns("share"), []
+        for a, b in pairwise([*starts.tolist(), len(table)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                out.write_table(table.slice(a, b - a), rows_at_once)
+            data.append(sink.getvalue().to_pybytes())
+        return {"share": shares, "data": data}
+
+    # Texts can be megabytes long, so they are read back some at a time.
+    rows_at_once = BATCH_ROWS if "text" in rows.columns else None
+    return map_stream(rows, lambda batches: map(pack, gathered(batches, PACK_BYTES)), "share int, data binary")
+
+
+def unpacked(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    for data in rows["data"]:
+        yield from pa.ipc.open_stream(data.as_buffer())
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -188,44 +258,38 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     spark, rows = docs.sparkSession, texts(docs)
     shares = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARE_CHARS
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
-    dealt = rows.withColumn("share", share).groupBy("share")
+    # Few rows but much work in each: spread them whatever their size in bytes.
+    dealt = packed(rows.withColumn("share", share)).repartition(4 * shares, "share")
     shared = spark.sparkContext.broadcast(model)
 
     def parts_of(texts: pa.Table) -> pa.Table:
         """The share's distinct parts."""
-        words: set[str] = set()
-        for text in texts["text"]:
-            words.update(words_of(text.as_py()))
-        joined = neighbours(shared.value)
-        parts = {part for word in words for part in cut(marked(word), joined) if len(part) <= LONGEST_WORD}
-        return pa.table({"word": pa.array(parts, pa.string()), "share": pa.repeat(texts["share"][0], len(parts))})
+        found = [cut(part["text"].to_pylist(), shared.value)[0].unique() for part in gathered(unpacked(texts), SLICE_BYTES)]
+        parts = pa.concat_arrays(found).unique()
+        parts = parts.filter(pc.less_equal(pc.utf8_length(parts), LONGEST_WORD))
+        return pa.table({"word": parts, "share": pa.repeat(texts["share"][0], len(parts))})
 
     def encoded(texts: pa.Table, parts: pa.Table) -> pa.Table:
-        ids = parts["ids"].combine_chunks()
-        data, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-        encode = PieceEncoder(shared.value, {w: data[a:b].tobytes() for w, a, b in zip(parts["word"].to_pylist(), ends, ends[1:], strict=False)})
-        decode = PieceDecoder(shared.value)
-        done = []
-        for part in texts.to_batches(max_chunksize=BATCH_ROWS):
+        known = pa.Table.from_batches(unpacked(parts)) if len(parts) else pa.table({})
+        encoder = PieceEncoder(shared.value, {c: known[c].combine_chunks() for c in known.column_names})
+        decode, done = PieceDecoder(shared.value), []
+        for part in gathered(unpacked(texts), SLICE_BYTES):
             source = part["text"].to_pylist()
-            found = [encode(t) for t in source]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            columns = [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found])),
-                       pa.array([decode(i) == t for i, t in zip(found, source, strict=True)], pa.bool_())]
-            done.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "same_text"]))
-        return pa.Table.from_batches(done, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("same_text", pa.bool_())]))
+            ids = encoder.encode(source)
+            same = [a == b for a, b in zip(decode(ids), source, strict=True)]
+            done.append(pa.table({"doc_id": part["doc_id"], "ids": ids, "same_text": pa.array(same, pa.bool_())}))
+        return pa.concat_tables(done)
 
-    asked = dealt.applyInArrow(parts_of, "word string, share int")
-    # Short rows but much work in each: spread them whatever their size in bytes.
-    words = asked.repartition(max(LATTICE_TASKS, 4 * shares), "word").groupBy("word").agg(F.collect_list("share").alias("shares"))
-    answers = encode_words(words, piece_table(spark, model)).select("word", "ids", F.explode("shares").alias("share"))
-    return dealt.cogroup(answers.groupBy("share")).applyInArrow(encoded, "doc_id long, ids array<int>, same_text boolean")
+    asked = dealt.groupBy("share").applyInArrow(parts_of, "word string, share int")
+    words = asked.repartition(max(2 * shares, min(8 * shares, LATTICE_TASKS)), "word").groupBy("word").agg(F.collect_list("share").alias("shares"))
+    answers = packed(encode_words(words, piece_table(spark, model)).select("word", "ids", F.explode("shares").alias("share")))
+    return dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(encoded, "doc_id long, ids array<int>, same_text boolean")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """doc_id and text from doc_id and ids; null ids give an empty text."""
     def run(part: pa.RecordBatch) -> dict:
         decode = PieceDecoder(model)
-        return {"doc_id": part["doc_id"], "text": [decode(np.array(i or [], np.int32)) for i in part["ids"].to_pylist()]}
+        return {"doc_id": part["doc_id"], "text": decode(part["ids"])}
 
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, text string")

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 
+import pyarrow.compute as pc
 import pytest
 
 from eventide.llm import pieces as sp
@@ -59,6 +60,18 @@ def test_every_word_has_a_lattice(spark, model, monkeypatch):
     assert {sp.SPACE + w for w in words} <= {r.word for r in asked[0].collect()}
 
 
+def test_packed_rows(spark):
+    """Packed rows all come back, and take much less room than their texts."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(500)]
+    rows = [(i % 3, i, " ".join(rng.choices(words, k=300))) for i in range(600)]
+    packs = sp.packed(spark.createDataFrame(rows, "share int, doc_id long, text string").coalesce(2)).toArrow()
+    assert sum(len(d) for d in packs["data"].to_pylist()) < 0.4 * sum(len(r[2]) for r in rows)
+    got = [(share, *row.values()) for share in range(3)
+           for batch in sp.unpacked(packs.filter(pc.equal(packs["share"], share))) for row in batch.to_pylist()]
+    assert sorted(got) == sorted(rows)
+
+
 def test_runs_and_unknown_characters(spark, model):
     """Runs of one character merge from the left; parts without a space before them keep their ids."""
     known = sp.load_model(model)
