@@ -40,9 +40,9 @@ LATTICE_TASKS = 256
 #: Characters of the texts that share one list of distinct parts.
 SHARE_CHARS = 32_000_000
 #: Bytes of a partition's rows that are packed at once.
-PACK_BYTES = 32_000_000
+PACK_BYTES = 16_000_000
 #: Bytes of the texts that are cut into parts at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Parts without a lattice whose ids a worker remembers; when full it starts afresh.
 OTHERS_KEPT = 100_000
 IDS = pa.list_(pa.int32())
@@ -220,8 +220,10 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
         kept.append(batch)
         held += batch.nbytes
         if held >= size:
-            yield pa.Table.from_batches(kept).combine_chunks()
-            kept, held = [], 0
+            # Nothing is held here while the caller works on the table.
+            kept, held = [pa.Table.from_batches(kept).combine_chunks()], 0
+            del batch
+            yield kept.pop()
     if kept:
         yield pa.Table.from_batches(kept).combine_chunks()
 
